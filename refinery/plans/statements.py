@@ -180,3 +180,152 @@ raw_master AS (SELECT *, row_number() OVER () AS rid FROM dim_product_master_raw
 SELECT 'dim_product' AS table_name, count(*)::BIGINT AS row_count FROM tagged_master WHERE dq_rule IS NULL
 UNION ALL SELECT 'dim_equipment', count(*)::BIGINT FROM tagged_equipment WHERE dq_rule IS NULL
 UNION ALL SELECT 'dim_site', count(*)::BIGINT FROM dim_site_raw WHERE site_id IS NOT NULL"""
+
+# -- reports -----------------------------------------------------------------------------------
+RAW_SITES = "raw_sites AS (SELECT *, row_number() OVER () AS rid FROM dim_site_raw)"
+TAGGED_SITES = _chain("tagged_sites", "raw_sites", "site_id", None, None).replace(
+    "WHEN rn > 1 THEN 'duplicate'", "")
+ALL_WITH = (f"{FACTS_WITH},\n{RAW_SITES},\n{TAGGED_SITES},\n"
+            + EQUIPMENT_WITH.removeprefix("WITH ") + ",\n"
+            + MASTER_WITH.removeprefix("WITH ") + ",\n" + ATTRIBUTES_WITH)
+
+REJECT_SUMMARY_SQL = f"""{ALL_WITH},
+tags AS (
+  SELECT 'dim_site_raw' AS feed, dq_rule FROM tagged_sites
+  UNION ALL SELECT 'dim_equipment_raw', dq_rule FROM tagged_equipment
+  UNION ALL SELECT 'dim_product_master_raw', dq_rule FROM tagged_master
+  UNION ALL SELECT 'dim_product_attributes_raw', dq_rule FROM tagged_attributes
+  UNION ALL SELECT 'batch_header_raw', dq_rule FROM tagged_headers
+  UNION ALL SELECT 'fact_events_src_raw', dq_rule FROM tagged_events
+  UNION ALL SELECT 'fact_qc_tests_src_raw', dq_rule FROM tagged_qc),
+totals AS (SELECT feed, count(*)::BIGINT AS input_rows, count(*) FILTER (WHERE dq_rule IS NULL)::BIGINT AS clean_rows
+           FROM tags GROUP BY feed)
+SELECT t.feed, t.dq_rule, count(*)::BIGINT AS rejected, any_value(o.input_rows) AS input_rows,
+       any_value(o.clean_rows) AS clean_rows
+FROM tags t JOIN totals o ON t.feed = o.feed WHERE t.dq_rule IS NOT NULL GROUP BY t.feed, t.dq_rule"""
+
+REJECTS_BY_SOURCE_FILE_SQL = f"""{EVENTS_WITH}
+SELECT source_file, min(ingest_ts) AS ingest_ts, count(*)::BIGINT AS rows,
+       count(*) FILTER (WHERE dq_rule = 'not_null')::BIGINT AS not_null,
+       count(*) FILTER (WHERE dq_rule = 'duplicate')::BIGINT AS duplicate,
+       count(*) FILTER (WHERE dq_rule = 'future')::BIGINT AS future,
+       count(*) FILTER (WHERE dq_rule = 'orphan')::BIGINT AS orphan,
+       count(*) FILTER (WHERE dq_rule IS NULL)::BIGINT AS clean
+FROM tagged_events GROUP BY source_file"""
+
+DUPLICATE_EVENT_KEYS_SQL = f"""WITH {STD_EVENTS}
+SELECT batch_id, event_type, event_time, count(*)::BIGINT AS n_rows, count(DISTINCT source_file)::BIGINT AS n_files,
+       count(DISTINCT event_value)::BIGINT AS n_values, count(DISTINCT event_value) > 1 AS conflicting
+FROM std_events WHERE batch_id IS NOT NULL AND event_type IS NOT NULL AND event_time IS NOT NULL
+GROUP BY ALL HAVING count(*) > 1"""
+
+ORPHAN_BATCH_REFS_SQL = """WITH known AS (SELECT DISTINCT batch_id FROM batch_header_raw WHERE batch_id IS NOT NULL),
+e AS (SELECT batch_id, count(*) AS n, min(ingest_ts) AS f FROM fact_events_src_raw WHERE batch_id IS NOT NULL GROUP BY ALL),
+t AS (SELECT batch_id, count(*) AS n, min(ingest_ts) AS f FROM fact_qc_tests_src_raw WHERE batch_id IS NOT NULL GROUP BY ALL)
+SELECT coalesce(e.batch_id, t.batch_id) AS batch_id, coalesce(e.n, 0)::BIGINT AS event_rows,
+       coalesce(t.n, 0)::BIGINT AS test_rows, least(e.f, t.f) AS first_seen
+FROM e FULL JOIN t ON e.batch_id = t.batch_id
+WHERE coalesce(e.batch_id, t.batch_id) NOT IN (SELECT batch_id FROM known)"""
+
+LATE_ARRIVALS_BY_DAY_SQL = f"""WITH {STD_EVENTS},
+timed AS (SELECT event_time, epoch_us(ingest_ts) - epoch_us(event_time) AS lag FROM std_events
+          WHERE event_time IS NOT NULL AND event_time <= {AS_OF})
+SELECT {_utc_date('event_time')} AS event_date, count(*)::BIGINT AS events,
+       count(*) FILTER (WHERE lag <= 86400000000)::BIGINT AS within_1d,
+       count(*) FILTER (WHERE lag > 86400000000 AND lag <= 604800000000)::BIGINT AS within_7d,
+       count(*) FILTER (WHERE lag > 604800000000)::BIGINT AS later
+FROM timed GROUP BY 1"""
+
+EVENTS_DAILY_BY_TYPE_SQL = f"""{GOLD_WITH}
+SELECT {_utc_date('event_time')} AS event_date, site_id, event_type, count(*)::BIGINT AS events
+FROM event_fact GROUP BY ALL"""
+
+OUT_OF_LIMITS_CTE = """out_of_limits AS (
+  SELECT batch_id, test_name, test_time, result_value, lower_limit, upper_limit,
+         CASE WHEN lower_limit IS NOT NULL AND result_value < lower_limit THEN 'low' ELSE 'high' END AS side
+  FROM tagged_qc
+  WHERE dq_rule IS NULL AND result_value IS NOT NULL
+    AND ((lower_limit IS NOT NULL AND result_value < lower_limit)
+         OR (upper_limit IS NOT NULL AND result_value > upper_limit)))"""
+QC_OUT_OF_LIMITS_SQL = f"{QC_WITH},\n{OUT_OF_LIMITS_CTE}\nSELECT * FROM out_of_limits"
+
+BATCH_ACTIVITY_COUNTS_SQL = f"""{FACTS_WITH}
+SELECT h.batch_id, h.site_id, h.product_id,
+       (SELECT count(*) FROM tagged_events e WHERE e.dq_rule IS NULL AND e.batch_id = h.batch_id)::BIGINT AS events,
+       (SELECT count(*) FROM tagged_events e WHERE e.dq_rule IS NULL AND e.batch_id = h.batch_id
+                                              AND e.event_type = 'OOS')::BIGINT AS oos_events,
+       (SELECT count(*) FROM tagged_qc t WHERE t.dq_rule IS NULL AND t.batch_id = h.batch_id)::BIGINT AS tests
+FROM clean_headers h"""
+
+EQUIPMENT_BATCH_COUNTS_SQL = f"""{EQUIPMENT_WITH},
+{RAW_HEADERS},
+{TAGGED_HEADERS}
+SELECT q.equipment_id, q.site_id,
+       (SELECT count(*) FROM tagged_headers h WHERE h.dq_rule IS NULL AND h.equipment_id = q.equipment_id)::BIGINT AS batches
+FROM tagged_equipment q WHERE q.dq_rule IS NULL"""
+
+PRODUCT_COVERAGE_GAPS_SQL = """WITH m AS (SELECT DISTINCT product_id FROM dim_product_master_raw WHERE product_id IS NOT NULL),
+a AS (SELECT DISTINCT product_id FROM dim_product_attributes_raw WHERE product_id IS NOT NULL)
+SELECT product_id, 'no_attributes' AS gap FROM m WHERE product_id NOT IN (SELECT product_id FROM a)
+UNION ALL SELECT product_id, 'no_master' FROM a WHERE product_id NOT IN (SELECT product_id FROM m)"""
+
+_SITE_NAMES = """site_names AS (
+  SELECT site_id, site_name FROM (
+    SELECT site_id, site_name, row_number() OVER (PARTITION BY site_id ORDER BY ingest_ts, source_file, rid) AS rn
+    FROM raw_sites WHERE site_id IS NOT NULL) WHERE rn = 1)"""
+KPI_DAILY_OOS_NAMED_SQL = f"""{ALL_WITH},
+{EVENT_FACT_CTE},
+{KPI_CTE},
+{_SITE_NAMES}
+SELECT k.event_date, k.site_id, s.site_name, k.product_id, m.product_name, m.dosage_form, k.oos_count
+FROM kpi k LEFT JOIN site_names s ON k.site_id = s.site_id
+LEFT JOIN (SELECT * FROM tagged_master WHERE dq_rule IS NULL) m ON k.product_id = m.product_id"""
+
+KPI_OOS_BY_SITE_MONTH_SQL = f"""{GOLD_WITH}
+SELECT date_trunc('month', event_date)::DATE AS month, site_id, sum(oos_count)::BIGINT AS oos_count,
+       count(DISTINCT product_id)::BIGINT AS products, count(DISTINCT event_date)::BIGINT AS days
+FROM kpi GROUP BY ALL"""
+
+HEADER_REFERENCE_GAPS_SQL = f"""{FACTS_WITH},
+{EQUIPMENT_WITH.removeprefix('WITH ')},
+checked AS (
+  SELECT h.batch_id,
+    CASE WHEN h.site_id IS NULL THEN 'missing'
+         WHEN h.site_id NOT IN (SELECT site_id FROM dim_site_raw WHERE site_id IS NOT NULL) THEN 'unknown' END AS site_problem,
+    CASE WHEN h.product_id IS NULL THEN 'missing'
+         WHEN h.product_id NOT IN (SELECT product_id FROM dim_product_master_raw WHERE product_id IS NOT NULL)
+         THEN 'unknown' END AS product_problem,
+    CASE WHEN h.equipment_id IS NULL THEN 'missing'
+         WHEN h.equipment_id NOT IN (SELECT equipment_id FROM tagged_equipment WHERE dq_rule IS NULL)
+         THEN 'unknown' END AS equipment_problem
+  FROM clean_headers h)
+SELECT * FROM checked WHERE site_problem IS NOT NULL OR product_problem IS NOT NULL OR equipment_problem IS NOT NULL"""
+
+OOS_VS_QC_FAILURES_SQL = f"""{FACTS_WITH},
+{OUT_OF_LIMITS_CTE},
+o AS (SELECT batch_id, count(*) AS n FROM tagged_events WHERE dq_rule IS NULL AND event_type = 'OOS' GROUP BY 1),
+f AS (SELECT batch_id, count(*) AS n FROM out_of_limits GROUP BY 1),
+per_batch AS (
+  SELECT h.batch_id, coalesce(o.n, 0)::BIGINT AS oos_events, coalesce(f.n, 0)::BIGINT AS failed_tests
+  FROM clean_headers h LEFT JOIN o ON h.batch_id = o.batch_id LEFT JOIN f ON h.batch_id = f.batch_id)
+SELECT batch_id, oos_events, failed_tests,
+       CASE WHEN oos_events > 0 AND failed_tests > 0 THEN 'both' WHEN oos_events > 0 THEN 'events_only'
+            ELSE 'tests_only' END AS agreement
+FROM per_batch WHERE oos_events > 0 OR failed_tests > 0"""
+
+_EARLY_EVENTS = STD_EVENTS.replace("std_events AS (", "std_early AS (").replace(
+    "FROM fact_events_src_raw)", "FROM fact_events_src_raw WHERE ingest_ts < TIMESTAMPTZ '2024-10-01 00:00:00+00')")
+KPI_LATE_DATA_RESTATEMENT_SQL = f"""{GOLD_WITH},
+{_EARLY_EVENTS},
+{_chain("tagged_early", "std_early", "batch_id, event_type, event_time", "event_time", ("batch_id", "header_keys"))},
+kpi_before AS (
+  SELECT {_utc_date('e.event_time')} AS event_date, h.site_id, h.product_id, count(*)::BIGINT AS n
+  FROM clean_headers h JOIN tagged_early e ON h.batch_id = e.batch_id
+  WHERE e.dq_rule IS NULL AND e.event_type = 'OOS' GROUP BY ALL)
+SELECT coalesce(b.event_date, a.event_date) AS event_date, coalesce(b.site_id, a.site_id) AS site_id,
+       coalesce(b.product_id, a.product_id) AS product_id, coalesce(b.n, 0)::BIGINT AS before,
+       coalesce(a.oos_count, 0)::BIGINT AS after, coalesce(a.oos_count, 0)::BIGINT - coalesce(b.n, 0)::BIGINT AS change
+FROM kpi_before b FULL JOIN kpi a
+  ON b.event_date = a.event_date AND b.site_id IS NOT DISTINCT FROM a.site_id
+ AND b.product_id IS NOT DISTINCT FROM a.product_id
+WHERE coalesce(b.n, 0) <> coalesce(a.oos_count, 0)"""

@@ -13,7 +13,8 @@ reader can use them. Two kinds exist:
 The ``_meta`` log is itself written with Spark (one small JSON file per change), so the store works
 on any file system Spark can write. Each current table is also registered as a view
 ``<layer>.<table>`` in the session catalog for SQL users; the store re-registers views at startup
-with :meth:`TableStore.register_all`.
+with :meth:`TableStore.register_all`. A store object remembers the metadata it wrote or read, so
+use one store object per writer.
 """
 
 from __future__ import annotations
@@ -25,7 +26,7 @@ from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -81,6 +82,7 @@ class TableStore:
         self.root = root.rstrip("/")
         self.layers = layers
         self.register_views = register_views
+        self._known: dict[tuple[str, str], Row] = {}
 
     # -- locations and metadata -------------------------------------------------------------
     def location(self, layer: str, name: str) -> str:
@@ -90,18 +92,23 @@ class TableStore:
         return f"{self.location(layer, name)}/_meta"
 
     def _current(self, layer: str, name: str):
+        if (layer, name) in self._known:
+            return self._known[(layer, name)]
         try:
             meta = self.spark.read.schema(_META_SCHEMA).json(self._meta_path(layer, name))
             rows = meta.orderBy(F.col("seq").desc()).limit(1).collect()
         except AnalysisException:
             return None
+        if rows:
+            self._known[(layer, name)] = rows[0]
         return rows[0] if rows else None
 
     def _log(self, layer: str, name: str, kind: str, snapshot: str | None, run_id: str | None,
              schema: T.StructType) -> None:
-        row = (time.time_ns(), kind, snapshot, run_id, schema.json())
-        (self.spark.createDataFrame([row], _META_SCHEMA).coalesce(1)
+        row = Row(seq=time.time_ns(), kind=kind, snapshot=snapshot, run_id=run_id, schema_json=schema.json())
+        (self.spark.createDataFrame([tuple(row)], _META_SCHEMA).coalesce(1)
          .write.mode("append").json(self._meta_path(layer, name)))
+        self._known[(layer, name)] = row
 
     def exists(self, layer: str, name: str) -> bool:
         return self._current(layer, name) is not None
