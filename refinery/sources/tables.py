@@ -30,7 +30,7 @@ from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-RUN_PARTITION = "dq_run"
+RUN_PARTITION = "run_part"
 
 _META_SCHEMA = T.StructType(
     [
