@@ -170,6 +170,17 @@ def tag(df: DataFrame, rules: Sequence[Rule], tag_col: str = DQ_RULE) -> DataFra
     return out.select(*columns, tag_col)
 
 
+def continue_tag(df: DataFrame, rules: Sequence[Rule], tag_col: str = DQ_RULE) -> DataFrame:
+    """Apply more rules to an already tagged frame; rows tagged before keep their first rule."""
+    columns = df.columns
+    out = df
+    if any(r.needs_row_id() for r in rules) and ROW_ID not in columns:
+        out = out.withColumn(ROW_ID, F.monotonically_increasing_id())
+    for rule in rules:
+        out = rule.mark(out, tag_col)
+    return out.select(*columns)
+
+
 def split(tagged: DataFrame, tag_col: str = DQ_RULE) -> tuple[DataFrame, DataFrame]:
     """``(clean, rejects)`` of a tagged frame: clean rows lose ``tag_col``, rejects keep it."""
     clean = tagged.where(F.col(tag_col).isNull()).drop(tag_col)

@@ -193,3 +193,11 @@ def gold_dimension_counts(spark: SparkSession, tables_dir: str, as_of: datetime
     silver.publish_feed(store, ctx, FEEDS["equipment"], raw.equipment, sites)
     silver.publish_product_dimension(store, ctx, raw.product_master, raw.product_attributes)
     return store.row_counts(gold.publish_dimensions(store, ctx)).drop("layer")
+
+
+def batch_header_preview(spark: SparkSession, tables_dir: str, n: int = 10) -> DataFrame:
+    """Any ``n`` rows of the raw batch headers, for a quick look at a delivery."""
+    from refinery.sources.raw import read_table
+    from refinery.sources.tables import preview
+
+    return preview(read_table(spark, tables_dir, "batch_header_raw"), n)

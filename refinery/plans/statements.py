@@ -329,3 +329,10 @@ FROM kpi_before b FULL JOIN kpi a
   ON b.event_date = a.event_date AND b.site_id IS NOT DISTINCT FROM a.site_id
  AND b.product_id IS NOT DISTINCT FROM a.product_id
 WHERE coalesce(b.n, 0) <> coalesce(a.oos_count, 0)"""
+
+# -- streaming results (equal to the batch results above) -------------------------------------------
+HOURLY_EVENT_COUNTS_SQL = f"""{EVENTS_WITH},
+clean AS (SELECT to_timestamp(floor(epoch(event_time) / 3600) * 3600) AS window_start, event_type
+          FROM tagged_events WHERE dq_rule IS NULL)
+SELECT window_start, window_start + INTERVAL 1 HOUR AS window_end, event_type, count(*)::BIGINT AS events
+FROM clean GROUP BY ALL"""
