@@ -13,6 +13,11 @@ Scale notes
   ``(order columns..., row id)``. The aggregate is combined map-side, so a key holding a third of
   all rows (a hot group of copies) is reduced before the shuffle; the survivor is joined back
   on the key, a join that adaptive execution splits when one key is skewed.
+* The row id is ``monotonically_increasing_id()`` taken before any shuffle. It is stable for file
+  scans and streaming micro-batches (the inputs of every job here), where each partition's rows
+  come in file order. For an input whose row order within partitions is not reproducible (for
+  example right after a shuffle), call :func:`tag` with ``stable_input=False``: the input is then
+  checkpointed with its row ids to the session's checkpoint folder before tagging.
 * :class:`References` joins to the *distinct* parent keys, so repeated parent rows never multiply
   child rows. Spark chooses broadcast or sort-merge from the measured size of that key set.
 """
@@ -153,10 +158,11 @@ class References(Rule):
         return joined.withColumn(tag_col, self._tag(tag_col, fails)).drop(pk)
 
 
-def tag(df: DataFrame, rules: Sequence[Rule], tag_col: str = DQ_RULE) -> DataFrame:
+def tag(df: DataFrame, rules: Sequence[Rule], tag_col: str = DQ_RULE, stable_input: bool = True) -> DataFrame:
     """Add ``tag_col``: the name of the first rule in ``rules`` that a row fails, else NULL.
 
     Output has the input's columns in order, then ``tag_col``; one row per input row.
+    ``stable_input=False`` checkpoints the input with its row ids first (see the module notes).
     """
     if tag_col in df.columns:
         raise ValueError(f"input already has a column named {tag_col!r}")
@@ -164,6 +170,11 @@ def tag(df: DataFrame, rules: Sequence[Rule], tag_col: str = DQ_RULE) -> DataFra
     out = df
     if any(r.needs_row_id() for r in rules) and ROW_ID not in columns:
         out = out.withColumn(ROW_ID, F.monotonically_increasing_id())
+        if not stable_input:
+            from refinery.sources.tables import work_root
+
+            work_root(df.sparkSession)
+            out = out.checkpoint(eager=True)
     out = out.withColumn(tag_col, F.lit(None).cast("string"))
     for rule in rules:
         out = rule.mark(out, tag_col)

@@ -20,7 +20,7 @@ from refinery.plans.feeds import FEEDS, Feed
 from refinery.sources.raw import RawTables
 from refinery.sources.tables import TableStore, fresh_root
 
-_STORED_ONLY = ("dq_run_id", "dq_ts")
+_STORED_ONLY = ("dq_run_id", "dq_ts", "run_part")
 
 
 def new_store(spark: SparkSession, label: str) -> TableStore:

@@ -157,6 +157,7 @@ class TableStore:
 
     # -- reading --------------------------------------------------------------------------------
     def read(self, layer: str, name: str) -> DataFrame:
+        """The current contents; append tables also show the ``run_part`` each row was stored under."""
         current = self._current(layer, name)
         if current is None:
             raise LookupError(f"table {layer}.{name} does not exist under {self.root}")
@@ -165,7 +166,7 @@ class TableStore:
             df = self.spark.read.parquet(current.snapshot)
         else:
             df = (self.spark.read.option("mergeSchema", "true")
-                  .parquet(f"{self.location(layer, name)}/data").drop(RUN_PARTITION))
+                  .parquet(f"{self.location(layer, name)}/data"))
         present = set(df.columns)
         names = {f.name for f in declared.fields}
         cols = [F.col(f.name) if f.name in present else F.lit(None).cast(f.dataType).alias(f.name)

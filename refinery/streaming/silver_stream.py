@@ -29,7 +29,7 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-from refinery.operators.quality import DQ_RULE, NotFuture, References, continue_tag, split
+from refinery.operators.quality import DQ_RULE, ROW_ID, NotFuture, References, continue_tag, split
 from refinery.plans.context import RunContext
 from refinery.plans.feeds import Feed
 from refinery.plans.silver import quarantine_rows
@@ -70,17 +70,26 @@ def _first_seen(order: Sequence[str]):
 
 
 def tag_stream(stream: DataFrame, feed: Feed) -> DataFrame:
-    """Standardised streaming rows with ``dq_rule`` set to ``not_null`` or ``duplicate`` (else NULL)."""
+    """Standardised streaming rows with ``dq_rule`` set to ``not_null`` or ``duplicate`` (else NULL).
+
+    When the stream carries a row-position column ``__dq_row_id`` (for example the Parquet
+    ``_metadata.row_index`` of a replayed file), it breaks ties between rows of one file, so the
+    survivor is the same row a batch run keeps.
+    """
     std = feed.conform.apply(stream)
+    order = _ORDER + ((ROW_ID,) if ROW_ID in stream.columns else ())
     nulls = F.greatest(*[F.col(c).isNull() for c in feed.required]) if len(feed.required) > 1 \
         else F.col(feed.required[0]).isNull()
     tagged = std.withColumn(DQ_RULE, F.when(nulls, F.lit("not_null")))
     incomplete = tagged.where(F.col(DQ_RULE).isNotNull())
-    schema = T.StructType(tagged.schema.fields)
-    judged = (tagged.where(F.col(DQ_RULE).isNull())
+    # Times travel through pandas as epoch microseconds: pandas cannot hold years past 2262.
+    times = [f.name for f in tagged.schema.fields if isinstance(f.dataType, T.TimestampType)]
+    as_micros = tagged.select(*[F.unix_micros(c).alias(c) if c in times else F.col(c) for c in tagged.columns])
+    judged = (as_micros.where(F.col(DQ_RULE).isNull())
               .groupBy(*feed.unique_key)
-              .applyInPandasWithState(_first_seen(_ORDER), schema, "seen boolean", "append",
+              .applyInPandasWithState(_first_seen(order), as_micros.schema, "seen boolean", "append",
                                       GroupStateTimeout.NoTimeout))
+    judged = judged.select(*[F.timestamp_micros(c).alias(c) if c in times else F.col(c) for c in tagged.columns])
     return incomplete.unionByName(judged)
 
 
@@ -106,7 +115,7 @@ class StreamingSilver:
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
         """Finish tagging one micro-batch and append its rejects, clean rows and deltas."""
         silver, part = self.store.layers.silver, f"b{batch_id:012d}"
-        tagged = continue_tag(batch, self._row_rules()).persist(StorageLevel.MEMORY_AND_DISK)
+        tagged = continue_tag(batch.drop(ROW_ID), self._row_rules()).persist(StorageLevel.MEMORY_AND_DISK)
         try:
             clean, rejects = split(tagged)
             self.store.append_run(quarantine_rows(rejects, self.ctx), silver, self.feed.quarantine_table,
