@@ -80,8 +80,9 @@ class Unique(Rule):
 
     The survivor is the smallest row by ``order_by`` (default: first loaded, i.e. earliest
     ``ingest_ts`` then smallest ``source_file``), ties broken by a row id. Only the key is compared;
-    NULL key values form one key value. ``row_id`` names a unique, deterministic column to use as
-    the final tie-break; when omitted, :func:`tag` adds one to the input before any shuffle.
+    NULL key values form one key value. ``row_id`` names a deterministic column that, together with
+    the ``order_by`` columns, identifies a row (a position within its file, for example); when
+    omitted, :func:`tag` adds a unique one to the input before any shuffle.
     """
 
     keys: Sequence[str]
@@ -110,7 +111,7 @@ class Unique(Rule):
         cond = reduce(lambda a, b: a & b,
                       [F.col(k).eqNullSafe(F.col(a)) for k, a in zip(self.keys, key_alias)])
         joined = df.join(survivors, cond, "left")
-        fails = F.col(f"{first}.rid").isNull() | (F.col(rid) != F.col(f"{first}.rid"))
+        fails = F.col(first).isNull() | ~order.eqNullSafe(F.col(first))
         return joined.withColumn(tag_col, self._tag(tag_col, fails)).drop(*key_alias, first)
 
 

@@ -25,7 +25,7 @@ _STORED_ONLY = ("dq_run_id", "dq_ts", "run_part")
 
 def new_store(spark: SparkSession, label: str) -> TableStore:
     """An empty table store in a new folder under the session's checkpoint directory."""
-    return TableStore(spark, fresh_root(spark, label))
+    return TableStore(spark, fresh_root(spark, label), register_views=False)
 
 
 def _quarantine(store: TableStore, feed: Feed) -> DataFrame:

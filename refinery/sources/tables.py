@@ -127,16 +127,22 @@ class TableStore:
         return self.read(layer, name)
 
     # -- append tables ------------------------------------------------------------------------
-    def append_run(self, df: DataFrame, layer: str, name: str, run_id: str) -> None:
-        """Store ``df`` as run ``run_id`` of an append table, replacing that run's earlier rows."""
+    def append_run(self, df: DataFrame, layer: str, name: str, run_id: str,
+                   partition_by: Sequence[str] = ()) -> None:
+        """Store ``df`` as run ``run_id`` of an append table, replacing that run's earlier rows.
+
+        ``partition_by`` adds partition columns below the run (for pruning by readers).
+        """
         current = self._current(layer, name)
         declared = T.StructType.fromJson(_json(current.schema_json)) if current else T.StructType()
         merged = _widen(declared, df.schema)
         (df.withColumn(RUN_PARTITION, F.lit(run_id))
          .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy(RUN_PARTITION).parquet(f"{self.location(layer, name)}/data"))
-        self._log(layer, name, "append", None, run_id, merged)
-        self._register(layer, name)
+         .partitionBy(RUN_PARTITION, *partition_by).parquet(f"{self.location(layer, name)}/data"))
+        if current is None or len(merged.fields) != len(declared.fields):
+            # the log only changes when the table is new or gains columns
+            self._log(layer, name, "append", None, run_id, merged)
+            self._register(layer, name)
 
     def add_columns(self, layer: str, name: str, fields: Iterable[T.StructField]) -> bool:
         """Declare new nullable columns on an existing table; old rows read NULL there.
@@ -163,15 +169,11 @@ class TableStore:
             raise LookupError(f"table {layer}.{name} does not exist under {self.root}")
         declared = T.StructType.fromJson(_json(current.schema_json))
         if current.kind == "snapshot":
-            df = self.spark.read.parquet(current.snapshot)
-        else:
-            df = (self.spark.read.option("mergeSchema", "true")
-                  .parquet(f"{self.location(layer, name)}/data"))
-        present = set(df.columns)
-        names = {f.name for f in declared.fields}
-        cols = [F.col(f.name) if f.name in present else F.lit(None).cast(f.dataType).alias(f.name)
-                for f in declared.fields]
-        return df.select(*cols, *[F.col(c) for c in df.columns if c not in names])
+            # the logged schema is exact, so no footer has to be read to plan the scan
+            return self.spark.read.schema(declared).parquet(current.snapshot)
+        # every column ever declared; files written before a column existed read NULL there
+        with_run = T.StructType(declared.fields + [T.StructField(RUN_PARTITION, T.StringType())])
+        return self.spark.read.schema(with_run).parquet(f"{self.location(layer, name)}/data")
 
     def row_count(self, layer: str, name: str) -> DataFrame:
         """One row ``(layer, table_name, row_count)``, computed lazily."""

@@ -1,35 +1,35 @@
 """The silver rule chain applied incrementally as bronze rows stream in.
 
-The plan per feed:
-
-* standardise and tag ``not_null`` row by row;
-* decide ``duplicate`` with keyed state (``applyInPandasWithState``): per business key, the state
-  remembers that a survivor was already published, so a key delivered again in a later file is
-  a duplicate however late it comes. Within one micro-batch the earliest loaded row (smallest
-  ``ingest_ts``, then ``source_file``) survives; the group is scanned chunk by chunk keeping only
-  the current candidate, so a hot key never has to fit in memory;
-* in ``foreachBatch``, tag ``future`` and ``orphan`` against the static parent keys, append the
-  rejects to the quarantine and the clean rows to the silver table, and append per-batch deltas of
-  any derived counts. Every write replaces the partition of its batch id, so a replayed
-  micro-batch changes nothing, and the checkpoint carries the state across restarts.
-
-The final clean table and quarantine equal those of a batch run over the same rows.
+Each micro-batch (a set of whole files from a file stream) is handled in ``foreachBatch`` with
+the same DataFrame rules as a batch run, plus one piece of state:
+
+* ``not_null``, then ``duplicate`` within the batch: the first loaded row of each business key
+  survives (grouped ``min`` combined map-side, so a hot key is reduced before any shuffle);
+* ``duplicate`` across batches: a batch survivor whose key is already in the feed's *seen-keys*
+  table was preceded by an earlier file, so it is a duplicate too. The seen-keys table is
+  partitioned by the UTC month of the key's time column, so a batch reads only the months it
+  touches (dynamic partition pruning), and state grows with the keys, not with the batches;
+* ``future`` and ``orphan`` row by row against the static parent keys.
+
+Rejects are appended to the quarantine, clean rows to the silver table, new keys to the seen-keys
+table and per-batch deltas to any derived tables. Every write replaces the partition of its batch
+id, and the seen keys of a batch are only read by later batches, so a replayed micro-batch changes
+nothing; the stream's checkpoint carries progress across restarts. The final clean table and
+quarantine equal those of a batch run over the same rows.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator, Sequence
-from datetime import datetime
+from collections.abc import Callable, Sequence
 
-import pandas as pd
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-from refinery.operators.quality import DQ_RULE, ROW_ID, NotFuture, References, continue_tag, split
+from refinery.functions.parsing import month_start, utc_date
+from refinery.operators.quality import (
+    DQ_RULE, ROW_ID, NotFuture, NotNull, References, Unique, continue_tag, split, tag)
 from refinery.plans.context import RunContext
 from refinery.plans.feeds import Feed
 from refinery.plans.silver import quarantine_rows
@@ -38,59 +38,12 @@ from refinery.sources.tables import TableStore
 # A derived output updated from each batch's clean rows: (table name, clean rows -> delta rows).
 DeltaSink = tuple[str, Callable[[DataFrame], DataFrame]]
 
-_ORDER = ("ingest_ts", "source_file")
-
-
-def _first_seen(order: Sequence[str]):
-    """Keyed-state function: tag every row of a key ``duplicate`` except the first survivor ever."""
-    order = list(order)
-
-    def judge(key, chunks: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        seen = state.exists
-        best = None
-        for pdf in chunks:
-            if pdf.empty:
-                continue
-            pdf = pdf.sort_values(order, kind="stable")
-            head, rest = pdf.iloc[:1], pdf.iloc[1:]
-            if best is None or tuple(head[order].iloc[0]) < tuple(best[order].iloc[0]):
-                if best is not None:
-                    yield best.assign(**{DQ_RULE: "duplicate"})
-                best = head
-            else:
-                rest = pdf
-            if len(rest):
-                yield rest.assign(**{DQ_RULE: "duplicate"})
-        if best is not None:
-            yield best.assign(**{DQ_RULE: "duplicate" if seen else None})
-            if not seen:
-                state.update((True,))
-
-    return judge
-
-
-def tag_stream(stream: DataFrame, feed: Feed) -> DataFrame:
-    """Standardised streaming rows with ``dq_rule`` set to ``not_null`` or ``duplicate`` (else NULL).
-
-    When the stream carries a row-position column ``__dq_row_id`` (for example the Parquet
-    ``_metadata.row_index`` of a replayed file), it breaks ties between rows of one file, so the
-    survivor is the same row a batch run keeps.
-    """
-    std = feed.conform.apply(stream)
-    order = _ORDER + ((ROW_ID,) if ROW_ID in stream.columns else ())
-    nulls = F.greatest(*[F.col(c).isNull() for c in feed.required]) if len(feed.required) > 1 \
-        else F.col(feed.required[0]).isNull()
-    tagged = std.withColumn(DQ_RULE, F.when(nulls, F.lit("not_null")))
-    incomplete = tagged.where(F.col(DQ_RULE).isNotNull())
-    # Times travel through pandas as epoch microseconds: pandas cannot hold years past 2262.
-    times = [f.name for f in tagged.schema.fields if isinstance(f.dataType, T.TimestampType)]
-    as_micros = tagged.select(*[F.unix_micros(c).alias(c) if c in times else F.col(c) for c in tagged.columns])
-    judged = (as_micros.where(F.col(DQ_RULE).isNull())
-              .groupBy(*feed.unique_key)
-              .applyInPandasWithState(_first_seen(order), as_micros.schema, "seen boolean", "append",
-                                      GroupStateTimeout.NoTimeout))
-    judged = judged.select(*[F.timestamp_micros(c).alias(c) if c in times else F.col(c) for c in tagged.columns])
-    return incomplete.unionByName(judged)
+KEY_MONTH = "key_month"
+_SEEN = "__dq_seen"
+
+
+def _part(batch_id: int) -> str:
+    return f"b{batch_id:012d}"
 
 
 class StreamingSilver:
@@ -98,39 +51,66 @@ class StreamingSilver:
 
     def __init__(self, store: TableStore, feed: Feed, parent: DataFrame | None, ctx: RunContext,
                  deltas: Sequence[DeltaSink] = ()):
+        if not feed.unique_key or not feed.time_column:
+            raise ValueError(f"feed {feed.name} needs a unique key and a time column to stream")
         self.store = store
         self.feed = feed
         self.parent = parent
         self.ctx = ctx
         self.deltas = tuple(deltas)
-
-    def _row_rules(self):
-        rules = []
-        if self.feed.time_column:
-            rules.append(NotFuture(self.feed.time_column, self.ctx.as_of))
-        if self.feed.reference:
-            rules.append(References(self.feed.reference[0], self.parent, "batch_id"))
-        return rules
+        self.seen_table = f"{feed.silver_table}_seen_keys"
+
+    def _month(self):
+        return month_start(utc_date(self.feed.time_column))
+
+    def _seen_before(self, batch_id: int) -> DataFrame | None:
+        if not self.store.exists(self.store.layers.silver, self.seen_table):
+            return None
+        return (self.store.read(self.store.layers.silver, self.seen_table)
+                .where(F.col("run_part") < F.lit(_part(batch_id)))
+                .select(KEY_MONTH, *self.feed.unique_key).withColumn(_SEEN, F.lit(True)))
+
+    def tag_batch(self, batch: DataFrame, batch_id: int) -> DataFrame:
+        """One micro-batch, standardised and tagged with its first failed rule."""
+        feed, keys = self.feed, list(self.feed.unique_key)
+        std = feed.conform.apply(batch)
+        row_id = ROW_ID if ROW_ID in std.columns else None
+        tagged = tag(std, [NotNull(feed.required), Unique(keys, row_id=row_id)])
+        seen = self._seen_before(batch_id)
+        if seen is not None:
+            first = tagged.where(F.col(DQ_RULE).isNull()).withColumn(KEY_MONTH, self._month())
+            repeated = first.join(seen, [KEY_MONTH, *keys], "left_semi").select(*keys).withColumn(_SEEN, F.lit(True))
+            tagged = (tagged.join(repeated, keys, "left")
+                      .withColumn(DQ_RULE, F.when(F.col(DQ_RULE).isNull() & F.col(_SEEN), F.lit("duplicate"))
+                                  .otherwise(F.col(DQ_RULE)))
+                      .select(*tagged.columns))
+        rules = [NotFuture(feed.time_column, self.ctx.as_of)]
+        if feed.reference:
+            rules.append(References(feed.reference[0], self.parent, "batch_id"))
+        return continue_tag(tagged, rules).drop(ROW_ID)
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
-        """Finish tagging one micro-batch and append its rejects, clean rows and deltas."""
-        silver, part = self.store.layers.silver, f"b{batch_id:012d}"
-        tagged = continue_tag(batch.drop(ROW_ID), self._row_rules()).persist(StorageLevel.MEMORY_AND_DISK)
+        """Tag one micro-batch and append its rejects, clean rows, new keys and deltas."""
+        silver, part = self.store.layers.silver, _part(batch_id)
+        tagged = self.tag_batch(batch, batch_id).persist(StorageLevel.MEMORY_AND_DISK)
         try:
             clean, rejects = split(tagged)
             self.store.append_run(quarantine_rows(rejects, self.ctx), silver, self.feed.quarantine_table,
                                   f"{self.ctx.run_id}-{part}")
             self.store.append_run(clean, silver, self.feed.silver_table, part)
+            new_keys = (tagged.where(F.col(DQ_RULE).isNull() | F.col(DQ_RULE).isin("future", "orphan"))
+                        .select(self._month().alias(KEY_MONTH), *self.feed.unique_key)
+                        .repartition(KEY_MONTH))
+            self.store.append_run(new_keys, silver, self.seen_table, part, partition_by=[KEY_MONTH])
             for table, delta in self.deltas:
                 self.store.append_run(delta(clean), self.store.layers.gold, table, part)
         finally:
             tagged.unpersist()
 
     def start(self, stream: DataFrame, checkpoint: str, available_now: bool = True) -> StreamingQuery:
-        writer = (tag_stream(stream, self.feed).writeStream
+        writer = (stream.writeStream
                   .queryName(f"silver_{self.feed.name}")
                   .option("checkpointLocation", checkpoint)
-                  .outputMode("append")
                   .foreachBatch(self.write_batch))
         writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
         return writer.start()
@@ -139,4 +119,3 @@ class StreamingSilver:
 def read_appended(store: TableStore, layer: str, table: str) -> DataFrame:
     """All rows of an append table (every batch's partition), without the partition column."""
     return store.read(layer, table).drop("run_part")
-
