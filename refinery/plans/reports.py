@@ -279,3 +279,32 @@ def kpi_late_data_restatement(spark: SparkSession, tables_dir: str, as_of: datet
             .select(*[F.coalesce(f"b_{k}", k).alias(k) for k in keys],
                     b.alias("before"), a.alias("after"), (a - b).alias("change"))
             .where(F.col("before") != F.col("after")))
+
+
+def oos_rate_by_equipment(spark: SparkSession, tables_dir: str, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
+    """Per clean equipment item: clean batches run on it, how many reported an OOS event, the rate."""
+    raw = RawTables(spark, tables_dir)
+    oos_batches = (clean_events(raw, as_of).where(F.col("event_type") == F.lit(OOS))
+                   .select("batch_id").distinct().withColumn("oos", F.lit(1)))
+    per_equipment = (clean_headers(raw, as_of).where(F.col("equipment_id").isNotNull())
+                     .select("batch_id", "equipment_id").join(oos_batches, "batch_id", "left")
+                     .groupBy("equipment_id")
+                     .agg(_count().alias("batches"), F.count("oos").alias("oos_batches")))
+    b = F.coalesce("batches", F.lit(0)).cast("bigint")
+    o = F.coalesce("oos_batches", F.lit(0)).cast("bigint")
+    return (clean_equipment(raw, as_of).select("equipment_id", "site_id")
+            .join(per_equipment, "equipment_id", "left")
+            .select("equipment_id", "site_id", b.alias("batches"), o.alias("oos_batches"),
+                    F.when(b > 0, o / b).alias("oos_rate")))
+
+
+def rejects_by_load_day(spark: SparkSession, tables_dir: str, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
+    """Per raw feed and UTC load day: rows delivered, rows rejected, and the rejected share."""
+    raw = RawTables(spark, tables_dir)
+    parts = [tagged.groupBy(F.lit(FEEDS[name].raw_table).alias("feed"), utc_date("ingest_ts").alias("load_date"))
+             .agg(_count().alias("rows"), F.count(F.col(DQ_RULE)).alias("rejected"))
+             for name, tagged in _tag_all(raw, as_of).items()]
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out.withColumn("reject_share", F.col("rejected") / F.col("rows"))

@@ -336,3 +336,29 @@ clean AS (SELECT to_timestamp(floor(epoch(event_time) / 3600) * 3600) AS window_
           FROM tagged_events WHERE dq_rule IS NULL)
 SELECT window_start, window_start + INTERVAL 1 HOUR AS window_end, event_type, count(*)::BIGINT AS events
 FROM clean GROUP BY ALL"""
+
+OOS_RATE_BY_EQUIPMENT_SQL = f"""{FACTS_WITH},
+{EQUIPMENT_WITH.removeprefix('WITH ')},
+oos_batches AS (SELECT DISTINCT batch_id FROM tagged_events WHERE dq_rule IS NULL AND event_type = 'OOS'),
+per_equipment AS (
+  SELECT h.equipment_id, count(*) AS batches, count(o.batch_id) AS oos_batches
+  FROM clean_headers h LEFT JOIN oos_batches o ON h.batch_id = o.batch_id
+  WHERE h.equipment_id IS NOT NULL GROUP BY 1)
+SELECT q.equipment_id, q.site_id, coalesce(p.batches, 0)::BIGINT AS batches,
+       coalesce(p.oos_batches, 0)::BIGINT AS oos_batches,
+       CASE WHEN coalesce(p.batches, 0) > 0 THEN p.oos_batches / p.batches END AS oos_rate
+FROM tagged_equipment q LEFT JOIN per_equipment p ON q.equipment_id = p.equipment_id
+WHERE q.dq_rule IS NULL"""
+
+REJECTS_BY_LOAD_DAY_SQL = f"""{ALL_WITH},
+tags AS (
+  SELECT 'dim_site_raw' AS feed, ingest_ts, dq_rule FROM tagged_sites
+  UNION ALL SELECT 'dim_equipment_raw', ingest_ts, dq_rule FROM tagged_equipment
+  UNION ALL SELECT 'dim_product_master_raw', ingest_ts, dq_rule FROM tagged_master
+  UNION ALL SELECT 'dim_product_attributes_raw', ingest_ts, dq_rule FROM tagged_attributes
+  UNION ALL SELECT 'batch_header_raw', ingest_ts, dq_rule FROM tagged_headers
+  UNION ALL SELECT 'fact_events_src_raw', ingest_ts, dq_rule FROM tagged_events
+  UNION ALL SELECT 'fact_qc_tests_src_raw', ingest_ts, dq_rule FROM tagged_qc)
+SELECT feed, {_utc_date('ingest_ts')} AS load_date, count(*)::BIGINT AS rows, count(dq_rule)::BIGINT AS rejected,
+       count(dq_rule) / count(*) AS reject_share
+FROM tags GROUP BY ALL"""

@@ -24,6 +24,8 @@ CASES = [
     (R.header_reference_gaps, S.HEADER_REFERENCE_GAPS_SQL),
     (R.oos_vs_qc_failures, S.OOS_VS_QC_FAILURES_SQL),
     (R.kpi_late_data_restatement, S.KPI_LATE_DATA_RESTATEMENT_SQL),
+    (R.oos_rate_by_equipment, S.OOS_RATE_BY_EQUIPMENT_SQL),
+    (R.rejects_by_load_day, S.REJECTS_BY_LOAD_DAY_SQL),
 ]
 
 
