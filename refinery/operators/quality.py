@@ -26,7 +26,7 @@ from __future__ import annotations
 
 from abc import ABC, abstractmethod
 from collections.abc import Sequence
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 from datetime import datetime
 from functools import reduce
 
@@ -89,6 +89,7 @@ class Unique(Rule):
     order_by: Sequence[str] = ("ingest_ts", "source_file")
     name: str = "duplicate"
     row_id: str | None = None
+    keys_checked: bool = False  # set by ``tag`` when an earlier NotNull already rejects NULL keys
 
     def __post_init__(self):
         if not self.keys:
@@ -108,8 +109,12 @@ class Unique(Rule):
             .groupBy(*[F.col(k).alias(a) for k, a in zip(self.keys, key_alias)])
             .agg(F.min(order).alias(first))
         )
-        cond = reduce(lambda a, b: a & b,
-                      [F.col(k).eqNullSafe(F.col(a)) for k, a in zip(self.keys, key_alias)])
+        if self.keys_checked:
+            # judged rows have non-NULL keys, so a plain equi-join finds their survivor
+            cond = [F.col(k) == F.col(a) for k, a in zip(self.keys, key_alias)]
+        else:
+            cond = [F.col(k).eqNullSafe(F.col(a)) for k, a in zip(self.keys, key_alias)]
+        cond = reduce(lambda a, b: a & b, cond)
         joined = df.join(survivors, cond, "left")
         fails = F.col(first).isNull() | ~order.eqNullSafe(F.col(first))
         return joined.withColumn(tag_col, self._tag(tag_col, fails)).drop(*key_alias, first)
@@ -177,7 +182,12 @@ def tag(df: DataFrame, rules: Sequence[Rule], tag_col: str = DQ_RULE, stable_inp
             work_root(df.sparkSession)
             out = out.checkpoint(eager=True)
     out = out.withColumn(tag_col, F.lit(None).cast("string"))
+    required: set[str] = set()
     for rule in rules:
+        if isinstance(rule, Unique) and set(rule.keys) <= required:
+            rule = replace(rule, keys_checked=True)
+        if isinstance(rule, NotNull):
+            required |= set(rule.columns)
         out = rule.mark(out, tag_col)
     return out.select(*columns, tag_col)
 

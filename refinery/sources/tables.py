@@ -106,8 +106,8 @@ class TableStore:
     def _log(self, layer: str, name: str, kind: str, snapshot: str | None, run_id: str | None,
              schema: T.StructType) -> None:
         row = Row(seq=time.time_ns(), kind=kind, snapshot=snapshot, run_id=run_id, schema_json=schema.json())
-        (self.spark.createDataFrame([tuple(row)], _META_SCHEMA).coalesce(1)
-         .write.mode("append").json(self._meta_path(layer, name)))
+        values = [F.lit(v).cast(f.dataType).alias(f.name) for v, f in zip(tuple(row), _META_SCHEMA.fields)]
+        self.spark.range(1).select(*values).write.mode("append").json(self._meta_path(layer, name))
         self._known[(layer, name)] = row
 
     def exists(self, layer: str, name: str) -> bool:
