@@ -362,3 +362,70 @@ tags AS (
 SELECT feed, {_utc_date('ingest_ts')} AS load_date, count(*)::BIGINT AS rows, count(dq_rule)::BIGINT AS rejected,
        count(dq_rule) / count(*) AS reject_share
 FROM tags GROUP BY ALL"""
+
+# -- ingestion and full-run audits ----------------------------------------------------------------
+_RAW_TABLES = ("dim_site_raw", "dim_equipment_raw", "dim_product_master_raw", "dim_product_attributes_raw",
+               "batch_header_raw", "fact_events_src_raw", "fact_qc_tests_src_raw")
+
+BRONZE_FEED_COUNTS_SQL = "\nUNION ALL ".join(
+    f"SELECT '{t}' AS feed, count(DISTINCT source_file)::BIGINT AS files, count(*)::BIGINT AS rows FROM {t}"
+    for t in _RAW_TABLES)
+
+_CLEAN_COUNTS = {
+    "dim_site_raw": "SELECT count(*) FROM dim_site_raw WHERE site_id IS NOT NULL",
+    "dim_equipment_raw": "SELECT count(*) FROM tagged_equipment WHERE dq_rule IS NULL",
+    "dim_product_master_raw": "SELECT count(*) FROM tagged_master WHERE dq_rule IS NULL",
+    "dim_product_attributes_raw": "SELECT count(*) FROM tagged_attributes WHERE dq_rule IS NULL",
+    "batch_header_raw": "SELECT count(*) FROM tagged_headers WHERE dq_rule IS NULL",
+    "fact_events_src_raw": "SELECT count(*) FROM tagged_events WHERE dq_rule IS NULL",
+    "fact_qc_tests_src_raw": "SELECT count(*) FROM tagged_qc WHERE dq_rule IS NULL",
+}
+_SILVER_TABLES = (("dim_site_sl", "dim_site_raw"), ("dim_equipment_sl", "dim_equipment_raw"),
+                  ("dim_product_sl", "dim_product_master_raw"), ("batch_header_sl", "batch_header_raw"),
+                  ("fact_events_src_sl", "fact_events_src_raw"), ("fact_qc_tests_src_sl", "fact_qc_tests_src_raw"))
+_QUARANTINES = tuple((f"dq_quarantine_{t.removesuffix('_raw')}", t) for t in _RAW_TABLES)
+_GOLD_COUNTS = (("dim_product", _CLEAN_COUNTS["dim_product_master_raw"]),
+                ("dim_equipment", _CLEAN_COUNTS["dim_equipment_raw"]),
+                ("dim_site", _CLEAN_COUNTS["dim_site_raw"]),
+                ("fact_batch_quality_events", "SELECT count(*) FROM event_fact"),
+                ("fact_batch_qc_tests", "SELECT count(*) FROM qc_fact"),
+                ("kpi_daily_oos", "SELECT count(*) FROM kpi"))
+_AUDIT_ROWS = (
+    [("bronze", t, f"SELECT count(*) FROM {t}") for t in _RAW_TABLES]
+    + [("silver", s, _CLEAN_COUNTS[t]) for s, t in _SILVER_TABLES]
+    + [("quarantine", q, f"SELECT (SELECT count(*) FROM {t}) - ({_CLEAN_COUNTS[t]})") for q, t in _QUARANTINES]
+    + [("gold", g, c) for g, c in _GOLD_COUNTS])
+LAYER_ROW_COUNTS_SQL = (f"{ALL_WITH},\n{EVENT_FACT_CTE},\n{QC_FACT_CTE},\n{KPI_CTE}\n"
+                        + "\nUNION ALL ".join(f"SELECT '{layer}' AS layer, '{name}' AS table_name, ({q})::BIGINT AS row_count"
+                                              for layer, name, q in _AUDIT_ROWS))
+
+WATERMARKED_DAILY_EVENTS_SQL = f"""WITH {STD_EVENTS},
+valid AS (SELECT source_file, ingest_ts, event_time FROM std_events
+          WHERE event_time IS NOT NULL AND event_time <= {AS_OF}),
+files AS (SELECT source_file, min(ingest_ts) AS loaded FROM fact_events_src_raw GROUP BY 1),
+file_max AS (SELECT f.source_file, f.loaded, max(v.event_time) AS latest
+             FROM files f LEFT JOIN valid v ON f.source_file = v.source_file GROUP BY ALL),
+marks AS (SELECT source_file,
+                 max(latest) OVER (ORDER BY loaded, source_file ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)
+                   - INTERVAL 7 DAY AS watermark
+          FROM file_max)
+SELECT {_utc_date('v.event_time')} AS event_date, count(*)::BIGINT AS events
+FROM valid v JOIN marks m ON v.source_file = m.source_file
+WHERE m.watermark IS NULL
+   OR ({_utc_date('v.event_time')} + INTERVAL 1 DAY)::TIMESTAMP AT TIME ZONE 'UTC' > m.watermark
+GROUP BY 1"""
+
+
+def _rescue(c: str, parsed: str) -> str:
+    return f"""CASE WHEN {c} IS NOT NULL AND {parsed} IS NULL THEN '"{c}":' || to_json({c}) END"""
+
+
+_TYPED_QC = (("test_time", _ts("test_time")), ("result_value", _dbl("result_value")),
+             ("test_value", _dbl("test_value")), ("lower_limit", _dbl("lower_limit")),
+             ("upper_limit", _dbl("upper_limit")))
+TYPED_QC_WITH_RESCUE_SQL = f"""WITH typed AS (
+  SELECT batch_id, test_name, {', '.join(f'{p} AS {c}' for c, p in _TYPED_QC)}, unit, analyst_id, comment,
+         source_system, ingest_file_date,
+         concat_ws(',', {', '.join(_rescue(c, p) for c, p in _TYPED_QC)}) AS rescued
+  FROM fact_qc_tests_src_raw)
+SELECT * EXCLUDE (rescued), CASE WHEN rescued <> '' THEN '{{' || rescued || '}}' END AS _rescued_data FROM typed"""
