@@ -429,3 +429,40 @@ TYPED_QC_WITH_RESCUE_SQL = f"""WITH typed AS (
          concat_ws(',', {', '.join(_rescue(c, p) for c, p in _TYPED_QC)}) AS rescued
   FROM fact_qc_tests_src_raw)
 SELECT * EXCLUDE (rescued), CASE WHEN rescued <> '' THEN '{{' || rescued || '}}' END AS _rescued_data FROM typed"""
+
+# Business columns of each raw feed, in delivery order.
+FEED_COLUMNS = {
+    "dim_site_raw": ("site_id", "site_name", "country_code", "site_type"),
+    "dim_equipment_raw": ("equipment_id", "site_id", "equipment_type", "equipment_name", "commissioned_on"),
+    "dim_product_master_raw": ("product_id", "product_name", "dosage_form"),
+    "dim_product_attributes_raw": ("product_id", "strength", "container", "shelf_life_months"),
+    "batch_header_raw": ("batch_id", "site_id", "product_id", "equipment_id", "batch_status", "mfg_start",
+                         "batch_size_kg", "source_system", "ingest_file_date"),
+    "fact_events_src_raw": ("batch_id", "event_type", "event_time", "event_value", "qty", "amount",
+                            "operator_note", "source_system", "ingest_file_date"),
+    "fact_qc_tests_src_raw": ("batch_id", "test_name", "test_time", "result_value", "test_value", "lower_limit",
+                              "upper_limit", "unit", "analyst_id", "comment", "source_system", "ingest_file_date"),
+}
+_KEYS = ("site_id", "equipment_id", "product_id", "batch_id")
+
+
+def _inferred(table: str, c: str) -> str:
+    if c in _KEYS:
+        return f"SELECT '{table}' AS feed, '{c}' AS column_name, 'string' AS data_type"
+    filled = f"{c} IS NOT NULL AND {c} <> ''"
+    fits = {
+        "int": rf"regexp_full_match({c}, '[+-]?\d+') AND TRY_CAST({c} AS INTEGER) IS NOT NULL",
+        "bigint": rf"regexp_full_match({c}, '[+-]?\d+') AND TRY_CAST({c} AS BIGINT) IS NOT NULL",
+        "double": f"{_dbl(c)} IS NOT NULL",
+        "date": rf"regexp_full_match({c}, '\d{{4}}-\d{{2}}-\d{{2}}') AND TRY_CAST({c} AS DATE) IS NOT NULL",
+        "timestamp": f"{_ts(c)} IS NOT NULL",
+    }
+    cases = " ".join(f"WHEN count(*) FILTER (WHERE {filled} AND NOT ({f})) = 0 THEN '{t}'" for t, f in fits.items())
+    return (f"SELECT '{table}' AS feed, '{c}' AS column_name, "
+            f"CASE WHEN count(*) FILTER (WHERE {filled}) = 0 THEN 'string' {cases} ELSE 'string' END AS data_type "
+            f"FROM {table}")
+
+
+INFERRED_FEED_TYPES_SQL = "\nUNION ALL ".join(
+    [_inferred(t, c) for t, cols in FEED_COLUMNS.items() for c in cols]
+    + [f"SELECT '{t}', 'source_file', 'string' UNION ALL SELECT '{t}', 'ingest_ts', 'timestamp'" for t in FEED_COLUMNS])
