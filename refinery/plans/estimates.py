@@ -16,7 +16,6 @@ from pyspark.sql import functions as F
 
 from refinery.functions.parsing import parse_utc_timestamp, utc_date, utc_literal
 from refinery.plans.context import DEFAULT_AS_OF
-from refinery.plans.feeds import FEEDS
 from refinery.plans.reports import clean_events, clean_tests
 from refinery.sources.raw import RawTables
 
@@ -118,6 +117,3 @@ def arrival_lag_quantiles(spark: SparkSession, tables_dir: str, as_of: datetime
             .groupBy("load_date").agg(F.count(F.lit(1)).alias("n"), q.alias("q"))
             .select("load_date", "n", F.col("q")[0].alias("p50_hours"), F.col("q")[1].alias("p99_hours")))
 
-
-__all__ = ["FEEDS", "arrival_lag_quantiles", "distinct_batches_per_day", "duplicate_rate_by_feed",
-           "event_value_quantiles", "qc_result_quantiles", "top_event_batches"]
