@@ -68,6 +68,7 @@ def silver_product_master(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def product_master_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Product-master quarantine after one run: rows with a missing or repeated product_id."""
     store, _ = _run_feed(spark, tables_dir, "product_master", "silver-product-master")
     return _quarantine(store, FEEDS["product_master"])
 
@@ -96,6 +97,7 @@ def silver_batch_headers(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def batch_header_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Batch-header quarantine after one run: rows with a missing or repeated batch_id."""
     store, _ = _run_feed(spark, tables_dir, "batch_header", "silver-batch-header")
     return _quarantine(store, FEEDS["batch_header"])
 
@@ -106,6 +108,7 @@ def silver_events(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def event_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Event quarantine after one run: standardised rows with the first rule they failed."""
     store, _ = _run_feed(spark, tables_dir, "events", "silver-events")
     return _quarantine(store, FEEDS["events"])
 
@@ -116,6 +119,7 @@ def silver_qc_tests(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def qc_test_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """QC-test quarantine after one run: standardised rows with the first rule they failed."""
     store, _ = _run_feed(spark, tables_dir, "qc_tests", "silver-qc-tests")
     return _quarantine(store, FEEDS["qc_tests"])
 
@@ -135,6 +139,7 @@ def event_quarantine_after_retry(spark: SparkSession, tables_dir: str, as_of: da
 
 
 def _quarantine_with_run(store: TableStore, feed: Feed) -> DataFrame:
+    """A quarantine with the run id and run time each reject was stored under."""
     return store.read(store.layers.silver, feed.quarantine_table)
 
 
