@@ -56,5 +56,11 @@ def publish_facts(store: TableStore, ctx: RunContext) -> DataFrame:
 
 
 def run_gold(store: TableStore, ctx: RunContext) -> DataFrame:
-    publish_dimensions(store, ctx)
-    return publish_facts(store, ctx)
+    """Publish the gold dimensions and, side by side, the facts and the KPI; returns the KPI."""
+    from concurrent.futures import ThreadPoolExecutor
+
+    with ThreadPoolExecutor(max_workers=2) as pool:
+        dimensions = pool.submit(publish_dimensions, store, ctx)
+        kpi = pool.submit(publish_facts, store, ctx)
+        dimensions.result()
+        return kpi.result()

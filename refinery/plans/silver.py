@@ -84,18 +84,33 @@ def run_silver(store: TableStore, ctx: RunContext, bronze: dict[str, DataFrame])
     """All silver steps in dependency order; ``bronze`` maps raw table names to DataFrames.
 
     Sites come before equipment and the batch header before events and QC tests, because each
-    reference check reads its parent's published silver table.
+    reference check reads its parent's published silver table. The three independent chains
+    (sites and equipment, the product dimension, headers and their facts) run concurrently, so the
+    small dimension jobs do not leave the cluster idle while the facts wait; events and QC tests
+    also run side by side once the headers are published.
     """
+    from concurrent.futures import ThreadPoolExecutor
+
+    def sites_and_equipment():
+        sites = publish_feed(store, ctx, FEEDS["site"], bronze["dim_site_raw"])
+        return {"site": sites,
+                "equipment": publish_feed(store, ctx, FEEDS["equipment"], bronze["dim_equipment_raw"], sites)}
+
+    def products():
+        return {"product": publish_product_dimension(store, ctx, bronze["dim_product_master_raw"],
+                                                     bronze["dim_product_attributes_raw"])}
+
+    def headers_and_facts(pool):
+        headers = publish_feed(store, ctx, FEEDS["batch_header"], bronze["batch_header_raw"])
+        events = pool.submit(publish_feed, store, ctx, FEEDS["events"], bronze["fact_events_src_raw"], headers)
+        tests = pool.submit(publish_feed, store, ctx, FEEDS["qc_tests"], bronze["fact_qc_tests_src_raw"], headers)
+        return {"batch_header": headers, "events": events.result(), "qc_tests": tests.result()}
+
     out: dict[str, DataFrame] = {}
-    sites = publish_feed(store, ctx, FEEDS["site"], bronze["dim_site_raw"])
-    out["site"] = sites
-    out["equipment"] = publish_feed(store, ctx, FEEDS["equipment"], bronze["dim_equipment_raw"], sites)
-    out["product"] = publish_product_dimension(store, ctx, bronze["dim_product_master_raw"],
-                                               bronze["dim_product_attributes_raw"])
-    headers = publish_feed(store, ctx, FEEDS["batch_header"], bronze["batch_header_raw"])
-    out["batch_header"] = headers
-    out["events"] = publish_feed(store, ctx, FEEDS["events"], bronze["fact_events_src_raw"], headers)
-    out["qc_tests"] = publish_feed(store, ctx, FEEDS["qc_tests"], bronze["fact_qc_tests_src_raw"], headers)
+    with ThreadPoolExecutor(max_workers=2) as facts_pool, ThreadPoolExecutor(max_workers=3) as pool:
+        chains = [pool.submit(sites_and_equipment), pool.submit(products), pool.submit(headers_and_facts, facts_pool)]
+        for chain in chains:
+            out.update(chain.result())
     return out
 
 
