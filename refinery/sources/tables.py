@@ -199,7 +199,7 @@ class TableStore:
         current = self._current(layer, name)
         if current is None:
             return
-        self.spark.sql(f"CREATE SCHEMA IF NOT EXISTS `{layer}`")
+        self.spark.sql(f"CREATE SCHEMA IF NOT EXISTS `{layer}` LOCATION '{self.root}/{layer}'")
         if current.kind == "snapshot":
             source = f"parquet.`{current.snapshot}`"
         else:
