@@ -15,10 +15,11 @@ from pyspark.sql import types as T
 
 from refinery.operators.quality import DQ_RULE
 from refinery.plans import gold, silver
+from refinery.plans.checks import fact_rejects
 from refinery.plans.context import DEFAULT_AS_OF, RunContext
 from refinery.plans.feeds import FEEDS, Feed
-from refinery.sources.raw import RawTables
-from refinery.sources.tables import TableStore, fresh_root
+from refinery.sources.raw import RawTables, read_table
+from refinery.sources.tables import TableStore, fresh_root, preview
 
 _STORED_ONLY = ("dq_run_id", "dq_ts", "run_part")
 
@@ -145,8 +146,6 @@ def _quarantine_with_run(store: TableStore, feed: Feed) -> DataFrame:
 
 def quarantine_add_column(spark: SparkSession, tables_dir: str, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
     """Write event rejects without ``dq_ts``, add the column, append again with it set."""
-    from refinery.plans.checks import fact_rejects
-
     store = new_store(spark, "quarantine-add-column")
     layer, table = store.layers.silver, FEEDS["events"].quarantine_table
     events, _ = fact_rejects(spark, tables_dir, as_of)
@@ -202,7 +201,4 @@ def gold_dimension_counts(spark: SparkSession, tables_dir: str, as_of: datetime
 
 def batch_header_preview(spark: SparkSession, tables_dir: str, n: int = 10) -> DataFrame:
     """Any ``n`` rows of the raw batch headers, for a quick look at a delivery."""
-    from refinery.sources.raw import read_table
-    from refinery.sources.tables import preview
-
     return preview(read_table(spark, tables_dir, "batch_header_raw"), n)
