@@ -308,3 +308,16 @@ def rejects_by_load_day(spark: SparkSession, tables_dir: str, as_of: datetime =
     for p in parts[1:]:
         out = out.unionByName(p)
     return out.withColumn("reject_share", F.col("rejected") / F.col("rows"))
+
+
+def qc_failure_rate_by_test(spark: SparkSession, tables_dir: str, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
+    """Per exact test name: clean tests with a numeric result, how many fell below or above their
+    limits, and the failure rate, to review limits next to the result quantiles."""
+    tests = clean_tests(RawTables(spark, tables_dir), as_of).where(F.col("result_value").isNotNull())
+    r = F.col("result_value")
+    low = F.col("lower_limit").isNotNull() & (r < F.col("lower_limit"))
+    high = F.col("upper_limit").isNotNull() & (r > F.col("upper_limit"))
+    return (tests.groupBy("test_name")
+            .agg(_count().alias("tests"), F.count(F.when(low, 1)).alias("low"),
+                 F.count(F.when(high & ~low, 1)).alias("high"))
+            .withColumn("failure_rate", (F.col("low") + F.col("high")) / F.col("tests")))

@@ -466,3 +466,13 @@ def _inferred(table: str, c: str) -> str:
 INFERRED_FEED_TYPES_SQL = "\nUNION ALL ".join(
     [_inferred(t, c) for t, cols in FEED_COLUMNS.items() for c in cols]
     + [f"SELECT '{t}', 'source_file', 'string' UNION ALL SELECT '{t}', 'ingest_ts', 'timestamp'" for t in FEED_COLUMNS])
+
+QC_FAILURE_RATE_BY_TEST_SQL = f"""{QC_WITH},
+numeric AS (SELECT * FROM tagged_qc WHERE dq_rule IS NULL AND result_value IS NOT NULL)
+SELECT test_name, count(*)::BIGINT AS tests,
+       count(*) FILTER (WHERE lower_limit IS NOT NULL AND result_value < lower_limit)::BIGINT AS low,
+       count(*) FILTER (WHERE upper_limit IS NOT NULL AND result_value > upper_limit
+                        AND NOT coalesce(result_value < lower_limit, false))::BIGINT AS high,
+       (count(*) FILTER (WHERE (lower_limit IS NOT NULL AND result_value < lower_limit)
+                            OR (upper_limit IS NOT NULL AND result_value > upper_limit))) / count(*) AS failure_rate
+FROM numeric GROUP BY test_name"""

@@ -26,6 +26,7 @@ CASES = [
     (R.kpi_late_data_restatement, S.KPI_LATE_DATA_RESTATEMENT_SQL),
     (R.oos_rate_by_equipment, S.OOS_RATE_BY_EQUIPMENT_SQL),
     (R.rejects_by_load_day, S.REJECTS_BY_LOAD_DAY_SQL),
+    (R.qc_failure_rate_by_test, S.QC_FAILURE_RATE_BY_TEST_SQL),
 ]
 
 
