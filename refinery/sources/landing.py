@@ -6,8 +6,9 @@ contents) discovers new files and checkpoints which ones were processed, so a re
 unseen files and a file delivered late with an old modification time is still picked up.
 Each micro-batch then reads its files as CSV:
 
-* columns bind **by header name**, never by position: files are grouped by header line and each
-  group is read with its own all-text schema, so reordered files load correctly;
+* columns bind **by header name**, never by position: each file's first line is read (a few KB,
+  in Spark tasks), files are grouped by header and each group is read with its own all-text
+  schema, so reordered files load correctly;
 * business columns keep the delivered **text** (no inference: keys keep leading zeros, blanks
   stay), NULL for an empty cell; a feed may instead declare types, in which case cells that do
   not fit become NULL and keep their text in ``_rescued_data``;
@@ -66,14 +67,63 @@ def header_names(line: str) -> tuple[str, ...]:
     return tuple(next(csv.reader([line.lstrip("﻿")])))
 
 
+_HEAD_BYTES = 1 << 16
+_MAX_HEADER_BYTES = 1 << 20
+
+
+def _first_line_reader(head_bytes: int = _HEAD_BYTES, max_bytes: int = _MAX_HEADER_BYTES):
+    """A ``mapInPandas`` function returning each path's first line, read with Arrow's file systems.
+
+    Built as a closure so it ships to Python workers by value, without importing this package there.
+    """
+    def arrow_uri(path: str) -> str:
+        return "file://" + path[len("file:"):] if path.startswith("file:") and not path.startswith("file://") else path
+
+    def first_lines(batches):
+        import pandas as pd
+        import pyarrow.fs as pafs
+
+        for pdf in batches:
+            lines = []
+            for path in pdf["path"]:
+                try:
+                    fs, inner = pafs.FileSystem.from_uri(arrow_uri(path))
+                    head = b""
+                    with fs.open_input_stream(inner) as stream:
+                        while b"\n" not in head and len(head) < max_bytes:
+                            chunk = stream.read(head_bytes)
+                            if not chunk:
+                                break
+                            head += chunk
+                    lines.append(head.split(b"\n", 1)[0].rstrip(b"\r").decode("utf-8"))
+                except Exception:  # a store Arrow cannot open: the caller falls back to a Spark read
+                    lines.append(None)
+            yield pd.DataFrame({"path": pdf["path"], "header": pd.Series(lines, dtype=object)})
+
+    return first_lines
+
+
 def file_headers(spark: SparkSession, paths: Sequence[str]) -> dict[str, tuple[str, ...]]:
-    """Header names of each file, read in one distributed pass over the files' first blocks."""
-    first = (spark.read.text(list(paths))
-             .select(F.col("_metadata.file_path").alias("path"), F.col("_metadata.file_block_start").alias("block"),
-                     "value", F.monotonically_increasing_id().alias("pos"))
-             .where(F.col("block") == 0)
-             .groupBy("path").agg(F.min_by("value", "pos").alias("header")))
-    return {r.path: header_names(r.header) for r in first.collect()}
+    """Header names of each file.
+
+    Each task opens its files and reads only their first line. For files on a store that Arrow
+    cannot open, the first blocks are read as text with Spark instead.
+    """
+    paths = list(paths)
+    listed = spark.createDataFrame([(p,) for p in paths], "path string")
+    slots = max(1, min(len(paths), spark.sparkContext.defaultParallelism))
+    found = {r.path: r.header for r in listed.repartition(slots)
+             .mapInPandas(_first_line_reader(), "path string, header string").collect()}
+    headers = {p: header_names(h) for p, h in found.items() if h is not None}
+    missing = [p for p in paths if found.get(p) is None]
+    if missing:
+        first = (spark.read.text(missing)
+                 .select(F.col("_metadata.file_path").alias("path"), F.col("_metadata.file_block_start").alias("block"),
+                         "value", F.monotonically_increasing_id().alias("pos"))
+                 .where(F.col("block") == 0)
+                 .groupBy("path").agg(F.min_by("value", "pos").alias("header")))
+        headers.update({r.path: header_names(r.header) for r in first.collect()})
+    return headers
 
 
 def read_landing_files(spark: SparkSession, paths: Sequence[str], multiline: bool = False) -> DataFrame:
