@@ -14,3 +14,11 @@ aggregations; no Python runs per row on the batch paths.
 """
 
 __version__ = "0.1.0"
+
+from refinery.operators.quality import NotFuture, NotNull, References, Unique, split, tag, union_rejects
+from refinery.plans.context import RunContext
+from refinery.plans.run import run_flow
+from refinery.sources.tables import TableStore
+
+__all__ = ["NotFuture", "NotNull", "References", "RunContext", "TableStore", "Unique", "run_flow", "split",
+           "tag", "union_rejects"]
