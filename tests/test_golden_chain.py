@@ -6,11 +6,12 @@ All rows are made up for the test. ``src_seq`` orders the rows; it plays the rol
 
 from __future__ import annotations
 
+from collections import Counter
 from datetime import date, datetime, timedelta, timezone
 
 import pytest
 
-from refinery.operators.quality import DQ_RULE, NotNull, References, Unique, split, tag
+from refinery.operators.quality import DQ_RULE, NotFuture, NotNull, References, Unique, check, split, tag, union_rejects
 from refinery.plans import gold
 from refinery.plans.feeds import BATCH_HEADER, EQUIPMENT, EVENTS, PRODUCT_ATTRIBUTES, PRODUCT_MASTER, QC_TESTS, SITE
 from refinery.plans.silver import clean_feed, product_dimension, tag_feed
@@ -152,3 +153,21 @@ def test_references_never_multiply_rows(spark):
     parent = spark.createDataFrame([("a",), ("a",), ("a",)], "p string")
     out = tag(child, [References("p", parent)])
     assert {r.p: r[DQ_RULE] for r in out.collect()} == {"a": None, "b": "orphan", None: None}
+
+
+def test_union_rejects_by_name(spark):
+    a = spark.createDataFrame([("x", "not_null"), ("x", "not_null")], "batch_id string, dq_rule string")
+    b = spark.createDataFrame([("t1", "orphan")], "test_name string, dq_rule string")
+    assert union_rejects(a) is a
+    out = union_rejects(a, b)
+    assert out.columns == ["batch_id", "dq_rule", "test_name"]
+    assert Counter(tuple(r) for r in out.collect()) == Counter(
+        [("x", "not_null", None), ("x", "not_null", None), (None, "orphan", "t1")])
+    with pytest.raises(ValueError):
+        union_rejects()
+
+
+def test_not_future_judges_a_parsed_copy(spark):
+    df = spark.createDataFrame([("2024-06-01 00:00:00",), ("2024-06-01T00:00:01",), ("junk",), (None,)], "t string")
+    out = {r.t: r.passed for r in check(df, NotFuture("t", AS_OF)).collect()}
+    assert out == {"2024-06-01 00:00:00": True, "2024-06-01T00:00:01": False, "junk": True, None: True}
