@@ -5,11 +5,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from refinery.llm import decontamination, mixing, near_duplicates, pseudonyms, toxicity
+from refinery.llm import credentials, decontamination, licenses, mixing, near_duplicates, neighbours, page_text, pseudonyms, toxicity, url_filter
 
 #: Demonstration key of the pseudonyms; a production run passes its own secret.
 PSEUDONYM_KEY = "refinery"
 
+#: Verdicts by host and start of path.
+URL_RULES = {"com/": "allow", "example.com/en/": "block", "www.example.com/en/": "allow", "net/es/": "block", "net/fr/": "block"}
+
 
 def _table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{tables_dir}/{name}.parquet")
@@ -41,3 +44,31 @@ def toxicity_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
 def pseudonymised_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """All documents with personal data replaced by linked pseudonyms."""
     return pseudonyms.pseudonymised(_table(spark, tables_dir, "documents"), PSEUDONYM_KEY)
+
+
+def nearest_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten nearest vectors of every vector whose id is divisible by 100."""
+    rows = _table(spark, tables_dir, "embeddings")
+    return neighbours.nearest(rows, rows.where("vec_id % 100 = 0"), "vec_id", "embedding")
+
+
+def page_main_text(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The article text of every page."""
+    pages = _table(spark, tables_dir, "pages")
+    return page_text.main_text(pages, page_text.train(pages))
+
+
+def secret_spans(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Credentials in every document."""
+    docs = _table(spark, tables_dir, "documents")
+    return credentials.find_secrets(docs, credentials.train(docs))
+
+
+def url_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Whether to keep every page, by its URL."""
+    return url_filter.judge(_table(spark, tables_dir, "pages"), URL_RULES)
+
+
+def license_notices(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Licence notices in every document."""
+    return licenses.license_notices(_table(spark, tables_dir, "documents"))
