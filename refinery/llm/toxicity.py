@@ -7,7 +7,7 @@ labels are needed for training, and the sentence scores show where the offence l
 from __future__ import annotations
 
 import re
-from collections import Counter
+from array import array
 from collections.abc import Iterator
 from dataclasses import dataclass, field
 
@@ -38,34 +38,47 @@ class ToxicityModel:
         return scored
 
 
-def fit(texts: list[str], labels: list[int], steps: int = 300, rate: float = 0.1, shrink: float = 2e-4) -> ToxicityModel:
+def fit(texts: list[str], labels: list[int], steps: int = 200, rate: float = 0.1, shrink: float = 2e-4) -> ToxicityModel:
     """Train on whole documents by gradient descent (Adam) on the noisy-or likelihood."""
     if not any(labels):
         return ToxicityModel()
-    split = [[set(_WORD.findall(s.lower())) for s in _SENTENCE.findall(text)] or [set()] for text in texts]
-    seen = Counter(word for doc in split for word in set().union(*doc))
-    vocabulary = {word: k for k, word in enumerate(sorted(w for w, n in seen.items() if n >= 3), start=1)}
-    # Word 0 is the bias, present in every sentence.
-    bags = [[0, *(vocabulary[w] for w in sorted(bag) if w in vocabulary)] for doc in split for bag in doc]
-    doc_of = np.repeat(np.arange(len(split)), [len(doc) for doc in split])
-    words = np.concatenate([np.array(bag) for bag in bags])
-    bag_of = np.repeat(np.arange(len(bags)), [len(bag) for bag in bags])
+    # Words are kept as numbers from the start; word 0 is the bias, present in every sentence.
+    known: dict[str, int] = {"": 0}
+    words, lengths, sentences = array("i"), array("i"), array("i")
+    for text in texts:
+        found = [set(_WORD.findall(sentence.lower())) for sentence in _SENTENCE.findall(text)] or [set()]
+        sentences.append(len(found))
+        for bag in found:
+            words.append(0)
+            words.extend(known.setdefault(word, len(known)) for word in sorted(bag))
+            lengths.append(len(bag) + 1)
+    words, lengths, sentences = (np.frombuffer(part, dtype=np.int32) for part in (words, lengths, sentences))
+    doc_of = np.repeat(np.arange(len(texts), dtype=np.int32), sentences)
+    bag_of = np.repeat(np.arange(len(lengths), dtype=np.int32), lengths)
+    # Words of fewer than three documents say nothing about others.
+    pairs = np.unique(words.astype(np.int64) * len(texts) + doc_of[bag_of]) // len(texts)
+    common = np.bincount(pairs, minlength=len(known)) >= 3
+    common[0] = True
+    place = np.cumsum(common) - 1
+    bag_of, words = bag_of[common[words]], place[words[common[words]]].astype(np.int32)
+    vocabulary = {word: int(place[k]) for word, k in known.items() if k and common[k]}
+    bags = len(lengths)
     toxic = np.array(labels, dtype=bool)
-    weights = np.zeros(len(vocabulary) + 1)
+    weights = np.zeros(int(common.sum()))
     weights[0] = -5.0
     mean, square = np.zeros_like(weights), np.zeros_like(weights)
     for step in range(1, steps + 1):
-        chance = 1 / (1 + np.exp(-np.clip(np.bincount(bag_of, weights[words], len(bags)), -30, 30)))
-        clean = np.exp(np.bincount(doc_of, np.log1p(-np.minimum(chance, 1 - 1e-9)), len(split)))
+        chance = 1 / (1 + np.exp(-np.clip(np.bincount(bag_of, weights[words], bags), -30, 30)))
+        clean = np.exp(np.bincount(doc_of, np.log1p(-np.minimum(chance, 1 - 1e-9)), len(texts)))
         pull = np.where(toxic, -clean / np.maximum(1 - clean, 1e-6), 1.0)
-        slope = np.bincount(words, (pull[doc_of] * chance)[bag_of], len(weights)) / len(split)
+        slope = np.bincount(words, (pull[doc_of] * chance)[bag_of], len(weights)) / len(texts)
         slope[1:] += shrink * np.sign(weights[1:])
         mean, square = 0.9 * mean + 0.1 * slope, 0.999 * square + 0.001 * slope**2
         weights -= rate * (mean / (1 - 0.9**step)) / (np.sqrt(square / (1 - 0.999**step)) + 1e-8)
     return ToxicityModel(float(weights[0]), {word: float(weights[k]) for word, k in vocabulary.items() if abs(weights[k]) > 0.05})
 
 
-def train(docs: DataFrame, labels: DataFrame, max_rows: int = 6000) -> ToxicityModel:
+def train(docs: DataFrame, labels: DataFrame, max_rows: int = 5000) -> ToxicityModel:
     """Fit on at most `max_rows` labelled documents, chosen by a hash of their id.
 
     Rows whose crc32 of the id leaves 2 when divided by 4 are held out. Null ids, labels and texts are not used;
