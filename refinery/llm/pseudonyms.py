@@ -38,7 +38,7 @@ def permuted(number: Column, high: int | Column, low: int | Column, key: str, ki
             F.when(even, state["low"]).otherwise((state["low"] + drawn % low) % low).alias("low"),
         )
 
-    start = F.struct(F.floor(number / low).cast("long").alias("high"), (number % low).alias("low"))
+    start = F.struct(F.call_function("div", number, low).alias("high"), (number % low).alias("low"))
     steps = F.sequence(F.lit(0), F.lit(_ROUNDS - 1))
     return F.aggregate(steps, start, turn, lambda state: state["high"] * low + state["low"])
 
