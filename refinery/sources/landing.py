@@ -149,8 +149,8 @@ def read_landing_files(spark: SparkSession, paths: Sequence[str], multiline: boo
 
 
 # -- typing with rescue -----------------------------------------------------------------------------
-_INTEGER = r"^[+-]?\d+$"
-_DATE = r"^\d{4}-\d{2}-\d{2}$"
+_INTEGER = r"^[+-]?\d+\z"
+_DATE = r"^\d{4}-\d{2}-\d{2}\z"
 
 
 def parse_as(text: Column, dtype: T.DataType) -> Column:

@@ -109,3 +109,10 @@ def test_apply_declared_types_leaves_text_columns(spark):
     df = spark.createDataFrame([("1", "x")], "a string, b string")
     out = apply_declared_types(df, T.StructType([T.StructField("a", T.IntegerType())]))
     assert out.collect()[0].asDict() == {"a": 1, "b": "x", "_rescued_data": None}
+
+
+def test_number_before_a_line_break_is_not_plain(spark):
+    from refinery.functions.parsing import parse_plain_double
+
+    rows = spark.createDataFrame([("12\n",), ("12",)], "v string")
+    assert [r.n for r in rows.select(parse_plain_double(rows.v).alias("n")).collect()] == [None, 12.0]
