@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterator
+from functools import cache
 
 import numpy as np
 import pandas as pd
@@ -18,42 +19,66 @@ from pyspark.sql import functions as F
 
 from refinery.llm.words import shingle_hashes, stored, word_hashes
 
-_BAND_ROWS = 6
-_BANDS = 48
-_BATCH = 32
-_SETS = "id long, n_shingles long, node string, signature binary, shingles binary"
+#: A pair at a similarity of 0.8 shares no band with a chance under one in a million.
+_BAND_ROWS = 5
+_BANDS = 36
+_BATCH = 36
 
 
-def _signature(shingles: np.ndarray) -> np.ndarray:
+@cache
+def _hash_family() -> tuple[np.ndarray, np.ndarray]:
     rng = np.random.default_rng(11)
     factors = rng.integers(0, 2**31, _BANDS * _BAND_ROWS, dtype=np.uint32) * np.uint32(2) + np.uint32(1)
-    offsets = rng.integers(0, 2**32, len(factors), dtype=np.uint32)
+    return factors, rng.integers(0, 2**32, len(factors), dtype=np.uint32)
+
+
+def _signature(shingles: np.ndarray) -> np.ndarray:
+    factors, offsets = _hash_family()
     short = (shingles >> np.uint64(32)).astype(np.uint32)
     lowest = np.full(len(factors), 2**32 - 1, dtype=np.uint32)
-    for start in range(0, len(short), 512):
-        products = short[start : start + 512, None] * factors + offsets
+    for start in range(0, len(short), 256):
+        products = short[start : start + 256, None] * factors
+        products += offsets
         products ^= products >> np.uint32(15)
         products *= np.uint32(0x85EBCA6B)
         np.minimum(lowest, products.min(axis=0), out=lowest)
     return lowest
 
 
-def shingle_sets(docs: DataFrame, id_col: str, text_col: str, words: int) -> DataFrame:
-    """Per row: its id, the size and content hash of its shingle set, its signature and the set itself."""
+def _shingle_set(text: str | None, words: int) -> tuple[str | None, np.ndarray]:
+    """The shingle set of a text with its content hash; an empty set has none."""
+    found = np.unique(shingle_hashes(word_hashes(text), words))
+    return (xxhash.xxh3_128_hexdigest(found.tobytes()) if len(found) else None), found
+
+
+def signatures(texts: DataFrame, words: int) -> DataFrame:
+    """Per row of (id, text): its id, the size and content hash of its shingle set, and its signature."""
+
+    def read(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            rows = []
+            for row_id, text in batch.itertuples(index=False):
+                node, found = _shingle_set(text, words)
+                rows.append((row_id, len(found), node, _signature(found).tobytes() if node else b""))
+            yield pd.DataFrame(rows, columns=["id", "n_shingles", "node", "signature"]).astype({"id": "Int64"})
+
+    return texts.select("id", "text").mapInPandas(read, "id long, n_shingles long, node string, signature binary")
+
+
+def _whole_sets(texts: DataFrame, nodes: DataFrame, words: int) -> DataFrame:
+    """The shingle sets of some nodes, each read anew from the text of its first id.
+
+    Few texts have candidates, so this takes less room than keeping the sets of all.
+    """
 
     def read(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             for start in range(0, len(batch), 500):
-                rows = []
-                for row_id, text in batch.iloc[start : start + 500].itertuples(index=False):
-                    found = np.unique(shingle_hashes(word_hashes(text), words))
-                    raw = found.tobytes()
-                    node = xxhash.xxh3_128_hexdigest(raw) if raw else None
-                    rows.append((row_id, len(found), node, _signature(found).tobytes() if raw else b"", raw))
-                frame = pd.DataFrame(rows, columns=["id", "n_shingles", "node", "signature", "shingles"])
-                yield frame.astype({"id": "Int64"})
+                found = [_shingle_set(text, words) for text in batch["text"].iloc[start : start + 500]]
+                yield pd.DataFrame([(node, shingles.tobytes()) for node, shingles in found], columns=["node", "shingles"])
 
-    return docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text")).mapInPandas(read, _SETS)
+    wanted = texts.join(nodes.select(F.col("first_id").alias("id")), "id", "left_semi")
+    return wanted.select("text").mapInPandas(read, "node string, shingles binary").dropDuplicates(["node"])
 
 
 def least_matches(similarity: float, miss: float) -> dict[int, int]:
@@ -72,7 +97,7 @@ def least_matches(similarity: float, miss: float) -> dict[int, int]:
     return bounds
 
 
-def _similar(pairs: DataFrame, nodes: DataFrame, similarity: float, miss: float) -> DataFrame:
+def _similar(pairs: DataFrame, nodes: DataFrame, sets: DataFrame, similarity: float, miss: float) -> DataFrame:
     """The pairs (a, b) of nodes whose sets reach the similarity."""
     bounds, percent = least_matches(similarity, miss), round(100 * similarity)
 
@@ -97,13 +122,13 @@ def _similar(pairs: DataFrame, nodes: DataFrame, similarity: float, miss: float)
                 keep.append(100 * shared >= percent * (len(a) + len(b) - shared))
             yield batch[np.array(keep, dtype=bool)][["a", "b"]]
 
-    def beside(pairs: DataFrame, column: str) -> DataFrame:
-        left = nodes.select(F.col("node").alias("a"), F.col(column).alias("left"))
-        right = nodes.select(F.col("node").alias("b"), F.col(column).alias("right"))
+    def beside(pairs: DataFrame, values: DataFrame, column: str) -> DataFrame:
+        left = values.select(F.col("node").alias("a"), F.col(column).alias("left"))
+        right = values.select(F.col("node").alias("b"), F.col(column).alias("right"))
         return pairs.join(left, "a").join(right, "b").select("a", "b", "left", "right")
 
-    survivors = beside(pairs, "signature").mapInPandas(prune, "a string, b string")
-    return beside(survivors, "shingles").mapInPandas(confirm, "a string, b string")
+    survivors = beside(pairs, nodes, "signature").mapInPandas(prune, "a string, b string")
+    return beside(survivors, sets, "shingles").mapInPandas(confirm, "a string, b string")
 
 
 def components(edges: DataFrame) -> DataFrame:
@@ -141,22 +166,26 @@ def near_duplicates(
     shingles and stand alone; a row without id stands alone too, with a null component, and is kept. Repeated rows
     each get a row. An empty table gives an empty result; other columns are ignored.
     """
-    sets = stored(shingle_sets(docs, id_col, text_col, words))
-    known = sets.where("node is not null and id is not null")
-    # Signatures and sets are equal within a node, so any row's will do.
-    same = [F.first(column).alias(column) for column in ("signature", "shingles")]
-    nodes = stored(known.groupBy("node").agg(F.min("id").alias("first_id"), *same))
+    texts = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
+    signed = stored(signatures(texts, words))
+    known = signed.where("node is not null and id is not null")
+    # Signatures are equal within a node, so any row's will do.
+    nodes = stored(known.groupBy("node").agg(F.min("id").alias("first_id"), F.first("signature").alias("signature")))
     width = _BAND_ROWS * 4
     bands = F.transform(
         F.sequence(F.lit(0), F.lit(_BANDS - 1)),
         lambda band: F.xxhash64(band, F.substring(F.col("signature"), band * width + 1, F.lit(width))),
     )
     spread = nodes.select("node", F.explode(bands).alias("bucket"))
-    shared = spread.groupBy("bucket").agg(F.min("node").alias("pivot"), F.max("node").alias("other")).where("pivot <> other")
+    # Nodes differ, so a bucket with two rows has a candidate pair; most have one row and go first.
+    shared = spread.groupBy("bucket").count().where("count > 1").select("bucket")
     buckets = stored(spread.join(shared, "bucket"))
+    candidates = nodes.join(buckets.select("node").distinct(), "node", "left_semi")
+    sets = stored(_whole_sets(texts, candidates, words))
 
-    links = buckets.select(F.col("pivot").alias("a"), F.col("node").alias("b")).where("a <> b").distinct()
-    found = components(_similar(links, nodes, similarity, miss))
+    pivots = buckets.groupBy("bucket").agg(F.min("node").alias("a"))
+    links = buckets.join(pivots, "bucket").select("a", F.col("node").alias("b")).where("a <> b").distinct()
+    found = components(_similar(links, nodes, sets, similarity, miss))
     for last in (False, True):
         labelled = buckets.join(found, "node", "left").withColumn("root", F.coalesce("root", "node"))
         mixed = labelled.groupBy("bucket").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low <> high")
@@ -169,14 +198,14 @@ def near_duplicates(
             pivots = open_rows.groupBy("bucket").agg(F.max(F.struct("root", "node")).alias("top"))
             links = open_rows.join(pivots, "bucket").where("root <> top.root").select(F.col("top.node").alias("a"), F.col("node").alias("b"))
             links = links.distinct()
-        more = _similar(links, nodes, similarity, miss)
+        more = _similar(links, nodes, sets, similarity, miss)
         found = components(found.select(F.col("node").alias("a"), F.col("root").alias("b")).union(more))
 
     rooted = nodes.select("node", "first_id").join(found, "node", "left").withColumn("root", F.coalesce("root", "node"))
     smallest = rooted.groupBy("root").agg(F.min("first_id").alias("component_id"))
     groups = rooted.join(smallest, "root").select("node", "component_id")
     return (
-        sets.select("id", "n_shingles", "node")
+        signed.select("id", "n_shingles", "node")
         .join(groups, "node", "left")
         .withColumn("component_id", F.when(F.col("id").isNotNull(), F.coalesce("component_id", "id")))
         .select(
