@@ -17,6 +17,8 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from refinery.llm.words import stored
+
 _ASSIGN = re.compile(r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", re.IGNORECASE | re.ASCII)
 _ACCESS = re.compile(r"AKIA[A-Z0-9]{12,}")
 _HEX = re.compile(r"(?<![0-9a-f])[0-9a-f]{32,}")
@@ -101,20 +103,17 @@ def infer(values: list[str], confidence: float = 0.01) -> Automaton:
                 else:
                     tree[kept][symbol] = [count, following]
 
-    red, front = [0], [(0, symbol) for symbol in sorted(tree[0])]
-    while front:
-        parent, symbol = front.pop(0)
+    # Folding can give any kept state new moves, so the next open move is looked up afresh each time.
+    red = [0]
+    while move := next(((parent, symbol) for parent in red for symbol in sorted(tree[parent]) if tree[parent][symbol][1] not in red), None):
+        parent, symbol = move
         state = tree[parent][symbol][1]
-        if state in red:
-            continue
         match = next((known for known in red if compatible(known, state)), None)
         if match is None:
             red.append(state)
-            front += [(state, symbol) for symbol in sorted(tree[state])]
         else:
             tree[parent][symbol][1] = match
             fold(match, state)
-            front += [(match, symbol) for symbol in sorted(tree[match]) if tree[match][symbol][1] not in red and (match, symbol) not in front]
     place = {state: k for k, state in enumerate(red)}
     automaton = Automaton([{symbol: (count, place[following]) for symbol, (count, following) in tree[state].items()} for state in red])
     scores = [automaton.likelihood(value) for value in values]
@@ -139,7 +138,7 @@ def train(docs: DataFrame, max_values: int = 300) -> list[Automaton]:
                         rows.append((kind, value))
             yield pd.DataFrame(rows, columns=["kind", "value"]).drop_duplicates()
 
-    found = docs.select("text").mapInPandas(read, "kind string, value string").distinct()
+    found = stored(docs.select("text").mapInPandas(read, "kind string, value string").distinct())
     automata = []
     for kind in _KINDS[:3]:
         chosen = found.where(F.col("kind") == kind).orderBy(F.xxhash64("value"), "value").limit(max_values).collect()
