@@ -19,6 +19,8 @@ RADIUS = 23
 _WORDS = 5
 _BYTE_RADIUS = RADIUS // 8
 _BITS = np.array([bin(value).count("1") for value in range(256)], dtype=np.uint8)
+#: Windows that are compared with all items at once.
+_BLOCK = 256
 _HITS = "doc_id long, item_id long, start_word long, end_word long, similarity double"
 
 
@@ -36,17 +38,20 @@ class ItemIndex:
         self.ids = [item_id for item_id, _ in known]
         self.lists = [shingles for _, shingles in known]
         self.weights = [Counter(shingles.tolist()) for shingles in self.lists]
-        self.lengths = sorted({len(shingles) for shingles in self.lists})
+        self.sizes = np.array([len(shingles) for shingles in self.lists], dtype=np.int64)
+        self.lengths = np.unique(self.sizes).tolist()
         self.shingles = np.unique(np.concatenate([np.empty(0, np.uint64), *self.lists]))
         self.prints = np.array([simhash(shingles) for shingles in self.lists], dtype=np.uint8).reshape(-1, 8)
         values = np.arange(256, dtype=np.uint8)
         near = _BITS[values[:, None] ^ values] <= _BYTE_RADIUS
         self.by_byte = [near[:, self.prints[:, place]] for place in range(8)]
 
-    def close(self, fingerprint: np.ndarray) -> np.ndarray:
-        """Positions of all items within the radius of a fingerprint."""
-        found = np.flatnonzero(reduce(np.logical_or, (self.by_byte[place][fingerprint[place]] for place in range(8))))
-        return found[_BITS[self.prints[found] ^ fingerprint].sum(axis=1) <= RADIUS]
+    def close(self, fingerprints: np.ndarray) -> np.ndarray:
+        """Pairs (position of a fingerprint, position of an item) within the radius."""
+        near = reduce(np.logical_or, (self.by_byte[place][fingerprints[:, place]] for place in range(8)))
+        windows, items = np.nonzero(near)
+        within = _BITS[self.prints[items] ^ fingerprints[windows]].sum(axis=1) <= RADIUS
+        return np.column_stack([windows[within], items[within]])
 
     def hits(self, text: str | None, similarity: float) -> dict[int, tuple[float, int, int]]:
         """Per item the best window that reaches the similarity: (similarity, first word, end word).
@@ -59,18 +64,27 @@ class ItemIndex:
             return best
         places = np.minimum(np.searchsorted(self.shingles, shingles), len(self.shingles) - 1)
         shared = np.concatenate([[0], np.cumsum(self.shingles[places] == shingles)])
-        if not shared[-1]:
-            return best
         for length in self.lengths:
+            if shared[-1] < similarity * length:
+                break
             size = min(length, len(shingles))
-            for start in np.flatnonzero(shared[size:] - shared[:-size] >= similarity * length):
-                window = shingles[start : start + size]
-                weights = Counter(window.tolist())
-                for item in self.close(simhash(window)):
+            starts = np.flatnonzero(shared[size:] - shared[:-size] >= similarity * length)
+            for block in range(0, len(starts), _BLOCK):
+                part = starts[block : block + _BLOCK]
+                prints = np.array([simhash(shingles[start : start + size]) for start in part])
+                weights, last = Counter(), -1
+                pairs = self.close(prints)
+                # Lists whose lengths differ more than this can't be similar enough.
+                sizes = self.sizes[pairs[:, 1]]
+                pairs = pairs[np.minimum(sizes, size) >= similarity * np.maximum(sizes, size)]
+                for window, item in pairs.tolist():
+                    start = int(part[window])
+                    if window != last:
+                        weights, last = Counter(shingles[start : start + size].tolist()), window
                     both = (weights & self.weights[item]).total()
                     score = both / (size + len(self.lists[item]) - both)
                     if score >= similarity and score > best.get(item, (0.0,))[0]:
-                        best[item] = (score, int(start), int(start) + size + _WORDS - 1)
+                        best[item] = (score, start, start + size + _WORDS - 1)
         return best
 
 

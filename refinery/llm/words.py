@@ -21,8 +21,8 @@ def word_count(text: Column) -> Column:
 
 def word_hashes(text: str | None) -> np.ndarray:
     """64-bit hashes of the words of a text, its A-Z lower-cased."""
-    digest = xxhash.xxh64_intdigest
-    return np.array([digest(word) for word in (text or "").encode("utf-8", "replace").lower().split()], dtype=np.uint64)
+    words = (text or "").encode("utf-8", "replace").lower().split()
+    return np.fromiter(map(xxhash.xxh64_intdigest, words), dtype=np.uint64, count=len(words))
 
 
 def shingle_hashes(words: np.ndarray, size: int) -> np.ndarray:
