@@ -19,15 +19,15 @@ RADIUS = 23
 _WORDS = 5
 _BYTE_RADIUS = RADIUS // 8
 _BITS = np.array([bin(value).count("1") for value in range(256)], dtype=np.uint8)
-#: Windows that are compared with all items at once.
-_BLOCK = 256
+#: Shingles of the windows that are compared with all items at once.
+_BLOCK = 1 << 13
 _HITS = "doc_id long, item_id long, start_word long, end_word long, similarity double"
 
 
 def simhash(shingles: np.ndarray) -> np.ndarray:
-    """The 64-bit fingerprint of a weighted shingle list (a repeat counts again), as eight bytes."""
-    bits = np.unpackbits(shingles.view(np.uint8).reshape(-1, 8), axis=1)
-    return np.packbits(2 * bits.sum(axis=0, dtype=np.int64) > len(shingles))
+    """The 64-bit fingerprints of weighted shingle lists along the last axis (a repeat counts again), as eight bytes."""
+    bits = np.unpackbits(shingles.view(np.uint8).reshape(*shingles.shape, 8), axis=-1)
+    return np.packbits(2 * bits.sum(axis=-2, dtype=np.int32) > shingles.shape[-1], axis=-1)
 
 
 class ItemIndex:
@@ -69,20 +69,23 @@ class ItemIndex:
                 break
             size = min(length, len(shingles))
             starts = np.flatnonzero(shared[size:] - shared[:-size] >= similarity * length)
-            for block in range(0, len(starts), _BLOCK):
-                part = starts[block : block + _BLOCK]
-                prints = np.array([simhash(shingles[start : start + size]) for start in part])
+            rows = max(1, _BLOCK // size)
+            for block in range(0, len(starts), rows):
+                part = starts[block : block + rows]
+                prints = simhash(shingles[part[:, None] + np.arange(size)])
                 weights, last = Counter(), -1
                 pairs = self.close(prints)
                 # Lists whose lengths differ more than this can't be similar enough.
                 sizes = self.sizes[pairs[:, 1]]
                 pairs = pairs[np.minimum(sizes, size) >= similarity * np.maximum(sizes, size)]
                 for window, item in pairs.tolist():
-                    start = int(part[window])
+                    start, item_size = int(part[window]), len(self.lists[item])
+                    if min(size, item_size) <= best.get(item, (0.0,))[0] * max(size, item_size):
+                        continue
                     if window != last:
                         weights, last = Counter(shingles[start : start + size].tolist()), window
                     both = (weights & self.weights[item]).total()
-                    score = both / (size + len(self.lists[item]) - both)
+                    score = both / (size + item_size - both)
                     if score >= similarity and score > best.get(item, (0.0,))[0]:
                         best[item] = (score, start, start + size + _WORDS - 1)
         return best
