@@ -17,7 +17,10 @@ _ADDRESS = r"(?:(?:25[0-5]|2[0-4]\d|1?\d?\d)\.){3}(?:25[0-5]|2[0-4]\d|1?\d?\d)"
 _SOCIAL = r"(?!000|666|9)\d{3}-(?!00)\d\d-(?!0000)\d{4}"
 _PHONE = r"(?:\+\d{1,3}[ .-]?)?(?:\(\d{3}\) ?|\d{3}[ .-])\d{3}[ .-]\d{4}"
 _DATE = r"(?:19|20)\d\d-(?:0[1-9]|1[0-2])-(?:0[1-9]|[12]\d|3[01])"
-_CARD = r"\d(?:[ -]?\d){12,18}"
+#: Groups of four with one separator throughout; several cards or other numbers of four digits may follow each other.
+_FOURS = "|".join(rf"\d{{4}}(?:{gap}\d{{4}}){{3}}(?:{gap}\d{{4}}(?![.-]\d{{1,3}}\b))*(?!\w)(?:{gap}\d{{3}}(?![ .-]?\w))?" for gap in " -")
+#: Only groupings that cards have, so that no match reaches into a number beside the card.
+_CARD = rf"\d{{13,19}}|{_FOURS}|\d{{4}} \d{{6}} \d{{4,5}}|\d{{4}}-\d{{6}}-\d{{4,5}}"
 #: Mail first, so that digits in an address are not taken for a number; no match starts or ends inside a longer one.
 PATTERN = rf"{_MAIL}|(?<![\w.])(?:{_ADDRESS}(?!\.?\w)|(?:{_SOCIAL}|{_PHONE}|{_DATE}|{_CARD})(?!\w))"
 
@@ -83,6 +86,27 @@ def _card(match: Column, key: str) -> Column:
     return _let(F.regexp_replace(match, r"\D", ""), renumber)
 
 
+def _cards(match: Column, key: str) -> Column:
+    """Groups of four: every run of 16 digits with a valid check digit is a card, or of 19 where three digits end it."""
+
+    def add(state: Column, group: Column) -> Column:
+        groups = F.concat(state["open"], F.array(group))
+        size = F.when(F.length(F.regexp_replace(group, r"\D", "")) == 3, 5).otherwise(4)
+        before = F.size(groups) - size
+        number = F.array_join(F.slice(groups, F.greatest(before, F.lit(0)) + 1, size), "")
+        digits = F.regexp_replace(number, r"\D", "")
+        valid = (before >= 0) & (luhn_digit(F.substring(digits, F.lit(1), F.length(digits) - 1)) == F.substring(digits, -1, 1))
+        done = F.concat(state["done"], F.array_join(F.slice(groups, 1, F.greatest(before, F.lit(0))), ""), _card(number, key))
+        return F.struct(
+            F.when(valid, done).otherwise(state["done"]).alias("done"),
+            F.when(valid, F.array().cast("array<string>")).otherwise(groups).alias("open"),
+        )
+
+    start = F.struct(F.lit("").alias("done"), F.array().cast("array<string>").alias("open"))
+    groups = F.regexp_extract_all(match, F.lit(r"\D?\d+"), F.lit(0))
+    return F.aggregate(groups, start, add, lambda state: F.concat(state["done"], F.array_join(state["open"], "")))
+
+
 def _phone(match: Column, key: str) -> Column:
     """Country codes stay; the ten digits of the subscriber change."""
     digits = F.regexp_replace(match, r"\D", "")
@@ -126,6 +150,7 @@ def pseudonym(match: Column, key: str) -> Column:
         .when(match.rlike(f"^{_SOCIAL}$"), _social(match, key))
         .when(match.rlike(f"^{_DATE}$"), _date(match, key))
         .when(match.rlike(f"^{_PHONE}$"), _phone(match, key))
+        .when(match.rlike(f"^(?:{_FOURS})$"), _cards(match, key))
         .otherwise(_card(match, key))
     )
 
