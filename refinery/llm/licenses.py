@@ -1,10 +1,14 @@
-"""Licence notices in texts: the template that helps most to compress a passage is checked word by word."""
+"""Licence notices in texts: where templates may fit, those that help most to compress the passage are checked first.
+
+The check compares words. Line breaks, punctuation and words that don't name a licence may differ.
+"""
 
 from __future__ import annotations
 
 import re
 from collections.abc import Iterator
 from difflib import SequenceMatcher
+from typing import NamedTuple
 
 import pandas as pd
 import zstandard
@@ -28,53 +32,111 @@ TEMPLATES = {
 }
 #: Words of a notice that may vary; any other difference from the template means another licence.
 _FREE = {"a", "and", "are", "distributed", "document", "is", "license", "licensed", "licence", "licenced", "of", "released", "software", "text", "the", "this", "under", "version", "work"}
-_WORD = re.compile(r"[\w]+(?:[.-]\w+)*")
-_MENTION = re.compile(r"licen[cs]e|released\s+under", re.IGNORECASE)
+_GRANTS = {"distributed", "license", "licensed", "licence", "licenced", "released"}
+_WORD = re.compile(r"\w+(?:\.\w+)*")
+_SENTENCE_END = re.compile(r"[.;!?]\s|\n\s*\n")
+#: Most free words in a row inside a notice.
+_FREE_RUN = 8
+
+Word = tuple[str, int, int]
+
+
+class Place(NamedTuple):
+    """Words `start` to `end` of a text, where a template may fit; the words that name the licence begin and end it."""
+
+    start: int
+    end: int
+    name: str
 
 
 class LicenseScanner:
-    """Compresses passages with each template as dictionary and confirms the best by its wording."""
+    """Finds where templates may fit, ranks them by compression and confirms them by their wording."""
 
     def __init__(self, templates: dict[str, str] | None = None) -> None:
-        self.templates = {name: [w.lower() for w in _WORD.findall(text)] for name, text in (templates or TEMPLATES).items()}
+        templates = templates or TEMPLATES
+        self.templates = {name: [w.lower() for w in _WORD.findall(text)] for name, text in templates.items()}
+        self.naming = {name: [w for w in words if w not in _FREE] for name, words in self.templates.items()}
         self.plain = zstandard.ZstdCompressor(level=3)
         self.primed = {}
-        for name, text in (templates or TEMPLATES).items():
+        for name, text in templates.items():
             content = zstandard.ZstdCompressionDict(text.lower().encode(), dict_type=zstandard.DICT_TYPE_RAWCONTENT)
             self.primed[name] = zstandard.ZstdCompressor(level=3, dict_data=content)
 
     def scan(self, text: str | None) -> list[tuple[str, int, int, str]]:
         """Notices as (licence, start, end, differing words), each place once."""
-        found, done = [], 0
-        for mention in _MENTION.finditer(text or ""):
-            if mention.start() < done:
-                continue
-            start = max(done, text.rfind("\n", 0, mention.start()) + 1, mention.start() - 60)
-            line_end = text.find("\n", mention.end())
-            end = min(line_end if line_end >= 0 else len(text), mention.end() + 120)
-            words = [(m.group().lower(), m.start() + start, m.end() + start) for m in _WORD.finditer(text[start:end])]
-            if best := self._best(text[start:end].lower().encode("utf-8", "replace"), words):
-                found.append(best)
-                done = best[2]
-        return found
-
-    def _best(self, passage: bytes, words: list[tuple[str, int, int]]) -> tuple[str, int, int, str] | None:
-        size = len(self.plain.compress(passage))
-        ranked = sorted(self.primed, key=lambda name: (len(self.primed[name].compress(passage)) - size, name))
-        best = None
-        for name in ranked:
-            wanted, given = self.templates[name], [word for word, _, _ in words]
-            same = [block for block in SequenceMatcher(None, given, wanted, autojunk=False).get_matching_blocks() if block.size]
-            if not same:
+        text = text or ""
+        present = {word.lower() for word in set(_WORD.findall(text))}
+        possible = [name for name, naming in self.naming.items() if naming and present.issuperset(naming)]
+        if not possible:
+            return []
+        words = [(m.group().lower(), m.start(), m.end()) for m in _WORD.finditer(text)]
+        found = []
+        for block in self._blocks(sorted(place for name in possible for place in self._places(name, words))):
+            kept: list[tuple[str, int, int, str]] = []
+            for place in self._ranked(block, text, words):
+                notice = self._confirmed(place, text, words)
+                if notice and all(notice[2] <= start or end <= notice[1] for _, start, end, _ in kept):
+                    kept.append(notice)
+            found += kept
+        return sorted(found, key=lambda notice: notice[1:3])
+
+    def _places(self, name: str, words: list[Word]) -> Iterator[Place]:
+        """Where the words that name the licence follow each other with only free words between them."""
+        first, *others = self.naming[name]
+        for start, (word, _, _) in enumerate(words):
+            if word != first:
                 continue
-            first, last = same[0].a, same[-1].a + same[-1].size
-            kept = {k for block in same for k in range(block.b, block.b + block.size)}
-            lost = [word for k, word in enumerate(wanted) if k not in kept]
-            taken = {k for block in same for k in range(block.a, block.a + block.size)}
-            added = [given[k] for k in range(first, last) if k not in taken]
-            if set(lost) | set(added) <= _FREE and (best is None or len(lost) + len(added) < best[0]):
-                best = (len(lost) + len(added), (name, words[first][1], words[last - 1][2], " ".join([*(f"-{w}" for w in lost), *(f"+{w}" for w in added)])))
-        return best and best[1]
+            at = start
+            for other in others:
+                at = next((k for k in range(at + 1, min(at + _FREE_RUN + 2, len(words))) if words[k][0] not in _FREE), start)
+                if at == start or words[at][0] != other:
+                    break
+            else:
+                yield Place(start, at + 1, name)
+
+    @staticmethod
+    def _blocks(places: list[Place]) -> Iterator[list[Place]]:
+        """Places that may share words, together."""
+        block: list[Place] = []
+        for place in places:
+            if block and place.start - max(other.end for other in block) > 2 * _FREE_RUN:
+                yield block
+                block = []
+            block.append(place)
+        if block:
+            yield block
+
+    def _ranked(self, block: list[Place], text: str, words: list[Word]) -> list[Place]:
+        """The places of a block, those of the template that saves most bytes first."""
+        names = {place.name for place in block}
+        if len(names) == 1:
+            return block
+        passage = text[words[block[0].start][1] : words[max(place.end for place in block) - 1][2]].lower().encode("utf-8", "replace")
+        size = {name: len(self.primed[name].compress(passage)) for name in names}
+        return sorted(block, key=lambda place: (size[place.name], place))
+
+    def _confirmed(self, place: Place, text: str, words: list[Word]) -> tuple[str, int, int, str] | None:
+        """The notice around a place, with the free words of its sentence that the template has too."""
+        wanted, naming = self.templates[place.name], self.naming[place.name]
+        low, high = place.start, place.end
+        while low and place.start - low < _FREE_RUN and words[low - 1][0] in _FREE and not _SENTENCE_END.search(text, words[low - 1][2], words[low][1]):
+            low -= 1
+        while high < len(words) and high - place.end < _FREE_RUN and words[high][0] in _FREE and not _SENTENCE_END.search(text, words[high - 1][2], words[high][1]):
+            high += 1
+        given = [word for word, _, _ in words[low:high]]
+        if len(naming) < 3 and _GRANTS.isdisjoint(given):
+            return None
+        head = wanted.index(naming[0])
+        tail = len(wanted) - wanted[::-1].index(naming[-1])
+        start, end = place.start - low, place.end - low
+        same = []
+        for a, a_end, b, b_end in ((0, start, 0, head), (start, end, head, tail), (end, len(given), tail, len(wanted))):
+            blocks = SequenceMatcher(None, given[a:a_end], wanted[b:b_end], autojunk=False).get_matching_blocks()
+            same += [(a + block.a + k, b + block.b + k) for block in blocks for k in range(block.size)]
+        taken, kept = {a for a, _ in same}, {b for _, b in same}
+        first, last = min(taken), max(taken)
+        changes = [f"-{word}" for k, word in enumerate(wanted) if k not in kept] + [f"+{given[k]}" for k in range(first, last) if k not in taken]
+        return place.name, words[low + first][1], words[low + last][2], " ".join(changes)
 
 
 def license_notices(docs: DataFrame, templates: dict[str, str] | None = None) -> DataFrame:
