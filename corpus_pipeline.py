@@ -5,35 +5,54 @@ Every stage takes (spark, docs, tables_dir) and returns a DataFrame, which is wr
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from refinery.llm import decontamination, mixing, near_duplicates, pseudonyms, queries, toxicity
-from refinery.llm.words import stored
+from refinery.llm.words import stored, word_count
 
 
-def _without(docs: DataFrame, ids: DataFrame) -> DataFrame:
-    """Rows whose doc_id is not listed; rows without id stay."""
-    return docs.join(ids.select("doc_id").distinct(), "doc_id", "left_anti").select(*docs.columns)
+def _key() -> Column:
+    """Names a row by its id and text, so that rows without id and different texts under one id are told apart."""
+    return F.xxhash64("doc_id", "text")
+
+
+def _keyed(docs: DataFrame) -> DataFrame:
+    """The texts with their row keys as doc_id, as the operators read them."""
+    return docs.select(_key().alias("doc_id"), "text")
+
+
+def _without(docs: DataFrame, keys: DataFrame) -> DataFrame:
+    """Rows whose key is not listed as doc_id."""
+    listed = keys.select(F.col("doc_id").alias("row_key")).distinct()
+    return docs.join(listed, _key() == F.col("row_key"), "left_anti")
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Documents that the model trained on the labelled ones does not call toxic."""
     source = spark.read.parquet(f"{tables_dir}/documents.parquet")
     model = toxicity.train(source, spark.read.parquet(f"{tables_dir}/labels.parquet"))
-    return _without(docs, toxicity.score(docs, model).where(F.col("score") >= toxicity.THRESHOLD))
+    return _without(docs, toxicity.score(_keyed(docs), model).where(F.col("score") >= toxicity.THRESHOLD))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """One document of each group of near duplicates; of rows with one id, one stays."""
-    groups = near_duplicates.near_duplicates(docs)
-    single = _without(docs, groups.where("not kept"))
-    return single.where("doc_id is not null").dropDuplicates(["doc_id"]).unionByName(single.where("doc_id is null"))
+    """The document with the smallest id of each group of near duplicates; of rows with the same id and text, one stays.
+
+    Rows with neither id nor words have nothing to be compared by and stay.
+    """
+    groups = near_duplicates.near_duplicates(_keyed(docs))
+    members = groups.select(F.col("doc_id").alias("row_key"), "component_id").distinct()
+    named = members.join(docs.select(_key().alias("row_key"), "doc_id").distinct(), "row_key")
+    smallest = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "row_key"))
+    first = named.groupBy("component_id").agg(smallest.alias("first")).select("first.row_key")
+    single = docs.join(first, _key() == F.col("row_key"), "left_semi")
+    blank = F.col("doc_id").isNull() & (word_count(F.col("text")) == 0)
+    return single.where(~blank).withColumn("row_key", _key()).dropDuplicates(["row_key"]).drop("row_key").unionByName(single.where(blank))
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Documents that hold no benchmark item."""
-    return _without(docs, decontamination.benchmark_hits(docs, spark.read.parquet(f"{tables_dir}/benchmark.parquet")))
+    return _without(docs, decontamination.benchmark_hits(_keyed(docs), spark.read.parquet(f"{tables_dir}/benchmark.parquet")))
 
 
 def mask_personal_data(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
