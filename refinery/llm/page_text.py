@@ -17,6 +17,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 _SILENT = {"head", "iframe", "noscript", "object", "script", "select", "style", "svg", "template", "textarea"}
+#: What may stand in a head, without and with content. Anything else ends it, as browsers do, since `</head>` and `<body>` may be left out.
+_HEAD_MARKS = {"base", "basefont", "bgsound", "head", "html", "link", "meta"}
+_HEAD_PARTS = {"noframes", "noscript", "script", "style", "template", "title"}
 _SECTIONS = {"article", "aside", "body", "div", "footer", "form", "header", "main", "nav", "section", "table", "ul", "ol", "dl", "figure", "blockquote"}
 _BLOCKS = _SECTIONS | {"address", "caption", "dd", "dt", "figcaption", "h1", "h2", "h3", "h4", "h5", "h6", "hr", "li", "p", "pre", "td", "th", "tr", "button", "title"}
 _OTHER_ROLES = set("ad ads advert advertisement aside banner button comment comments cookie footer form header menu nav navigation newsletter notice promo related share sidebar sponsored subscribe".split())
@@ -33,7 +36,7 @@ class _Blocks(HTMLParser):
         super().__init__(convert_charrefs=True)
         self.blocks: list[Block] = []
         self.open: list[tuple[str, tuple[str, ...]]] = []
-        self.leaf, self.silent, self.parts = "", "", []
+        self.leaf, self.silent, self.head_part, self.parts = "", "", "", []
 
     def flush(self) -> None:
         """End the current block."""
@@ -43,8 +46,14 @@ class _Blocks(HTMLParser):
         self.parts = []
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
+        if self.silent == "head" and not self.head_part:
+            if tag in _HEAD_PARTS:
+                self.head_part = tag
+            elif tag not in _HEAD_MARKS:
+                self.silent = ""
         if self.silent and tag != "body":
             return
+        self.head_part = ""
         if tag in _SILENT:
             self.silent = tag
             return
@@ -61,6 +70,7 @@ class _Blocks(HTMLParser):
     def handle_endtag(self, tag: str) -> None:
         if self.silent:
             self.silent = "" if tag == self.silent else self.silent
+            self.head_part = "" if tag == self.head_part else self.head_part
             return
         if tag in _BLOCKS:
             self.flush()
@@ -72,6 +82,8 @@ class _Blocks(HTMLParser):
                     break
 
     def handle_data(self, data: str) -> None:
+        if self.silent == "head" and not self.head_part and data.strip():
+            self.silent = ""
         if not self.silent:
             self.parts.append(data)
 
