@@ -68,10 +68,9 @@ def header_names(line: str) -> tuple[str, ...]:
 
 
 _HEAD_BYTES = 1 << 16
-_MAX_HEADER_BYTES = 1 << 20
 
 
-def _first_line_reader(head_bytes: int = _HEAD_BYTES, max_bytes: int = _MAX_HEADER_BYTES):
+def _first_line_reader(head_bytes: int = _HEAD_BYTES):
     """A ``mapInPandas`` function returning each path's first line, read with Arrow's file systems.
 
     Built as a closure so it ships to Python workers by value, without importing this package there.
@@ -88,14 +87,13 @@ def _first_line_reader(head_bytes: int = _HEAD_BYTES, max_bytes: int = _MAX_HEAD
             for path in pdf["path"]:
                 try:
                     fs, inner = pafs.FileSystem.from_uri(arrow_uri(path))
-                    head = b""
+                    head = []
                     with fs.open_input_stream(inner) as stream:
-                        while b"\n" not in head and len(head) < max_bytes:
-                            chunk = stream.read(head_bytes)
-                            if not chunk:
+                        while chunk := stream.read(head_bytes):
+                            head.append(chunk)
+                            if b"\n" in chunk:
                                 break
-                            head += chunk
-                    lines.append(head.split(b"\n", 1)[0].rstrip(b"\r").decode("utf-8"))
+                    lines.append(b"".join(head).split(b"\n", 1)[0].rstrip(b"\r").decode("utf-8"))
                 except Exception:  # a store Arrow cannot open: the caller falls back to a Spark read
                     lines.append(None)
             yield pd.DataFrame({"path": pdf["path"], "header": pd.Series(lines, dtype=object)})
@@ -126,20 +124,42 @@ def file_headers(spark: SparkSession, paths: Sequence[str]) -> dict[str, tuple[s
     return headers
 
 
+_RECORD = "_uneven_record"
+_CELL = r',("[^"]*+(?:""[^"]*+)*+"[^,]*+|[^,]*+)'
+_MAX_COLUMNS = 20480  # Spark's default
+
+
+def surplus_cells(record: Column, width: int) -> Column:
+    """Filled cells of a CSV record beyond its first ``width``, as JSON from ``_c<position>`` to text; NULL if none."""
+    cells = F.regexp_extract_all(F.concat(F.lit(","), F.regexp_replace(record, r"[\r\n]+\z", "")), F.lit(_CELL), F.lit(1))
+    beyond = F.slice(cells, width + 1, F.greatest(F.size(cells) - width, F.lit(0)))
+    named = F.map_from_entries(F.transform(beyond, lambda cell, k: F.struct(
+        F.concat(F.lit("_c"), (k + width).cast("string")),
+        F.when(cell.rlike(r'(?s)^".*"\z'), F.replace(cell.substr(F.lit(2), F.length(cell) - 2), F.lit('""'), F.lit('"'))).otherwise(cell))))
+    filled = F.map_filter(named, lambda _, text: text != "")
+    return F.when(F.size(filled) > 0, F.to_json(filled))
+
+
 def read_landing_files(spark: SparkSession, paths: Sequence[str], multiline: bool = False) -> DataFrame:
-    """Rows of CSV files bound to their own header names, all text, plus ``source_file``.
+    """Rows of CSV files bound to their own header names, all text, plus ``_rescued_data`` and ``source_file``.
 
-    Columns come in order of first appearance; a column a file lacks is NULL on its rows.
+    Columns come in order of first appearance; a column a file lacks is NULL on its rows. Cells beyond
+    the header go to ``_rescued_data``.
     """
     groups: dict[tuple[str, ...], list[str]] = defaultdict(list)
     for path, names in file_headers(spark, paths).items():
         groups[names].append(path)
     frames = []
     for names, group in groups.items():
-        schema = T.StructType([T.StructField(n, T.StringType()) for n in names])
+        schema = T.StructType([T.StructField(n, T.StringType()) for n in (*names, _RECORD)])
+        rescued = surplus_cells(F.col(_RECORD), len(names))
+        if RESCUED in names:
+            rescued = F.coalesce(rescued, F.col(RESCUED))
         frames.append(spark.read.options(**_CSV_OPTIONS).option("multiLine", str(multiline).lower())
+                      .option("columnNameOfCorruptRecord", _RECORD).option("columnPruning", "false")
+                      .option("maxColumns", max(_MAX_COLUMNS, 2 * len(names)))
                       .schema(schema).csv(group)
-                      .withColumn("source_file", F.col("_metadata.file_path")))
+                      .withColumns({RESCUED: rescued, "source_file": F.col("_metadata.file_path")}).drop(_RECORD))
     if not frames:
         raise ValueError("no landing files to read")
     out = frames[0]
@@ -174,7 +194,8 @@ def parse_as(text: Column, dtype: T.DataType) -> Column:
 
 def apply_declared_types(df: DataFrame, schema: T.StructType) -> DataFrame:
     """Cast text columns to ``schema``; non-empty cells that do not fit become NULL and their text
-    goes to ``_rescued_data``, a JSON object from column name to original text (NULL if none).
+    goes to ``_rescued_data``, a JSON object from column name to original text (NULL if none), beside
+    what that column already holds.
     Columns not in ``schema`` stay text."""
     typed, rescued = {}, []
     for field in schema.fields:
@@ -185,9 +206,12 @@ def apply_declared_types(df: DataFrame, schema: T.StructType) -> DataFrame:
         typed[field.name] = value
         rescued += [F.lit(field.name), F.when(text.isNotNull() & value.isNull(), text)]
     if not typed:
-        return df.withColumn(RESCUED, F.lit(None).cast("string"))
+        return df if RESCUED in df.columns else df.withColumn(RESCUED, F.lit(None).cast("string"))
     cells = F.map_filter(F.create_map(*rescued), lambda k, v: v.isNotNull())
-    return df.select(*[typed[c].alias(c) if c in typed else F.col(c) for c in df.columns],
+    if RESCUED in df.columns:
+        before = F.from_json(RESCUED, T.MapType(T.StringType(), T.StringType()))
+        cells = F.map_concat(cells, F.coalesce(before, F.create_map().cast("map<string,string>")))
+    return df.select(*[typed[c].alias(c) if c in typed else F.col(c) for c in df.columns if c != RESCUED],
                      F.when(F.size(cells) > 0, F.to_json(cells)).alias(RESCUED))
 
 
@@ -250,9 +274,10 @@ class LandingIngestion:
         self.max_files_per_trigger = max_files_per_trigger
 
     def new_files(self, feed: LandingFeed) -> DataFrame:
-        """Streaming paths of files matching the feed's glob that earlier runs did not process."""
+        """Streaming paths of files at any depth matching the feed's glob that earlier runs did not process."""
         return (self.spark.readStream.format("binaryFile").schema(_BINARY_FILE_SCHEMA)
                 .option("pathGlobFilter", feed.glob)
+                .option("recursiveFileLookup", "true")
                 .option("maxFileAge", "36500d")
                 .option("maxFilesPerTrigger", self.max_files_per_trigger)
                 .load(self.landing_dir).select("path"))
@@ -260,13 +285,13 @@ class LandingIngestion:
     def load_batch(self, feed: LandingFeed, paths: Sequence[str], batch_id: int) -> None:
         """Read one micro-batch of files and store it as that batch's bronze partition."""
         rows = read_landing_files(self.spark, paths, feed.multiline)
-        names = [c for c in rows.columns if c not in LINEAGE]
+        names = [c for c in rows.columns if c not in (*LINEAGE, RESCUED)]
         saved = self.schemas.load(feed.table)
         schema = widen(saved, names, feed.strict, feed.table)
         if saved is None or len(schema.fields) != len(saved.fields):
             self.schemas.save(feed.table, schema)
         aligned = rows.select(*[F.col(n) if n in names else F.lit(None).cast("string").alias(n)
-                                for n in schema.fieldNames()], "source_file")
+                                for n in schema.fieldNames() if n != RESCUED], RESCUED, "source_file")
         if feed.schema is not None:
             aligned = apply_declared_types(aligned, feed.schema)
         self.store.append_run(aligned.withColumn("ingest_ts", F.current_timestamp()),
@@ -304,7 +329,7 @@ class LandingIngestion:
 _INFERENCE_ORDER = (T.IntegerType(), T.LongType(), T.DoubleType(), T.DateType(), T.TimestampType())
 
 
-def infer_types(df: DataFrame, text_columns: Iterable[str] = (), skip: Iterable[str] = LINEAGE) -> T.StructType:
+def infer_types(df: DataFrame, text_columns: Iterable[str] = (), skip: Iterable[str] = (*LINEAGE, RESCUED)) -> T.StructType:
     """Types of text columns from their non-empty cells, in one distributed aggregate pass.
 
     A column is int when every non-empty cell is an integer within 32 bits, else bigint within

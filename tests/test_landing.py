@@ -116,3 +116,30 @@ def test_number_before_a_line_break_is_not_plain(spark):
 
     rows = spark.createDataFrame([("12\n",), ("12",)], "v string")
     assert [r.n for r in rows.select(parse_plain_double(rows.v).alias("n")).collect()] == [None, 12.0]
+
+
+def test_deliveries_in_subfolders_are_loaded(spark):
+    landing, store, job = setup(spark)
+    os.makedirs(os.path.join(landing, "mes", "day=2024-01-01"))
+    write(landing, "t_1.csv", "id\n1\n")
+    write(os.path.join(landing, "mes", "day=2024-01-01"), "t_1.csv", "id\n2\n")
+    job.run([LandingFeed("t_raw", "t_*")])
+    assert rows(store, "t_raw", "id") == [("1",), ("2",)]
+
+
+def test_long_headers_keep_all_columns(spark):
+    names = [f"{k}_{'x' * 100_000}" for k in range(12)]
+    path = write(tempfile.mkdtemp(prefix="refinery-landing-"), "wide.csv", ",".join(names) + "\n" + ",".join(map(str, range(12))) + "\n")
+    (row,) = read_landing_files(spark, [path]).collect()
+    assert list(row)[:12] == [str(k) for k in range(12)]
+
+
+def test_cells_beyond_the_header_are_rescued(spark):
+    landing, store, job = setup(spark)
+    write(landing, "t_1.csv", 'a,b\n1,2\n,"x,y",3,,"say ""hi"", you"\n4\n5,6,\n')
+    write(landing, "q_1.csv", "a,b\nn/a,2,3\n")
+    typed = T.StructType([T.StructField("a", T.IntegerType())])
+    job.run([LandingFeed("t_raw", "t_*"), LandingFeed("q_raw", "q_*", schema=typed)])
+    got = {(r.a, r.b): r._rescued_data and json.loads(r._rescued_data) for r in store.read("bronze", "t_raw").collect()}
+    assert got == {("1", "2"): None, (None, "x,y"): {"_c2": "3", "_c4": 'say "hi", you'}, ("4", None): None, ("5", "6"): None}
+    assert [json.loads(r._rescued_data) for r in store.read("bronze", "q_raw").collect()] == [{"a": "n/a", "_c2": "3"}]
