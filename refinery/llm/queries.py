@@ -2,10 +2,25 @@
 
 from __future__ import annotations
 
+import os
+from pathlib import Path
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from refinery.llm import credentials, decontamination, licenses, mixing, near_duplicates, neighbours, page_text, pseudonyms, toxicity, url_filter
+from refinery.llm import (
+    credentials,
+    decontamination,
+    licenses,
+    mixing,
+    near_duplicates,
+    neighbours,
+    page_text,
+    pseudonyms,
+    token_alignment,
+    toxicity,
+    url_filter,
+)
 
 #: Demonstration key of the pseudonyms; a production run passes its own secret.
 PSEUDONYM_KEY = "refinery"
@@ -72,3 +87,14 @@ def url_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
 def license_notices(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Licence notices in every document."""
     return licenses.license_notices(_table(spark, tables_dir, "documents"))
+
+
+def token_alignment_counts(spark: SparkSession, tables_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """How the tokens of a byte-level and a sentencepiece tokenizer line up in every document.
+
+    The files are read from `tokenizer_dir`, or else from the folder that TOKENIZER_DIR names.
+    """
+    folder = Path(tokenizer_dir or os.environ["TOKENIZER_DIR"])
+    tokenizers = (folder / "byte_bpe_50k.json").read_text(), (folder / "piece_bpe_32k.model").read_bytes()
+    aligned = token_alignment.aligned_tokens(_table(spark, tables_dir, "documents"), *tokenizers, digest=True)
+    return aligned.withColumnRenamed("groups", "groups_sha256")
