@@ -223,7 +223,7 @@ def aligned_tokens(
                 sums = totals[stops] - totals[stops - sizes]
                 whole = {name: getattr(row, name) for name in ("n_a", "n_b", "n_groups", "n_links")}
                 ids = pd.array([None if pd.isna(k) else int(k) for k in row.doc_id], dtype="Int64")
-                yield pd.DataFrame({"doc_id": ids, **whole, "n_best": sums[:, 0], "count_sum": sums[:, 1], "groups": row.groups})
+                yield pd.DataFrame({"doc_id": ids, **whole, "n_best": sums[:, 0], "count_sum": sums[:, 1], "groups": pd.Series(row.groups, dtype=object)})
 
     texts = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
     blocks = stored(texts.mapInPandas(encode, _BLOCKS))
