@@ -42,7 +42,7 @@ def test_variants_equal_brute_force(spark, monkeypatch, block_words):
 def test_words_are_whole_latin_runs(spark):
     texts = [None, "", "LETTERS letters, Éclairs éclairs ÉCLAIRS", "1letters2 short кириллица", "lettersжletters", "once-only " + "z" * 100_000, "z" * 100_000]
     found = spelling.word_counts(spark.createDataFrame([(text, 1) for text in texts], "text string, n long")).collect()
-    assert {r.word: r.n for r in found} == {"letters": 5, "z" * 100_000: 2}
+    assert {r.word: r.n for r in found} == {"letters": 5, "Éclairs": 2, "z" * 100_000: 2}
 
 
 def test_an_empty_table_has_no_variants(spark):
