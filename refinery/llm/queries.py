@@ -17,6 +17,7 @@ from refinery.llm import (
     neighbours,
     page_text,
     pseudonyms,
+    repeated_strings,
     token_alignment,
     toxicity,
     url_filter,
@@ -98,3 +99,10 @@ def token_alignment_counts(spark: SparkSession, tables_dir: str, tokenizer_dir:
     tokenizers = (folder / "byte_bpe_50k.json").read_text(), (folder / "piece_bpe_32k.model").read_bytes()
     aligned = token_alignment.aligned_tokens(_table(spark, tables_dir, "documents"), *tokenizers, digest=True)
     return aligned.withColumnRenamed("groups", "groups_sha256")
+
+
+def repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per document, the bytes in strings of 400 that occur again anywhere, and what is left without them."""
+    found = repeated_strings.repeated_strings(_table(spark, tables_dir, "documents"), length=400)
+    removed = F.aggregate("spans", F.lit(0).cast("long"), lambda total, span: total + span["stop"] - span["start"])
+    return found.select("doc_id", "n_bytes", removed.alias("n_removed"), F.size("spans").cast("long").alias("n_spans"), "kept_sha256", "spans")
