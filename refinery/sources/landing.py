@@ -12,9 +12,11 @@ Each micro-batch then reads its files as CSV:
 * business columns keep the delivered **text** (no inference: keys keep leading zeros, blanks
   stay), NULL for an empty cell; a feed may instead declare types, in which case cells that do
   not fit become NULL and keep their text in ``_rescued_data``;
-* the saved feed schema **widens** when a file brings a new column (older rows read NULL), or the
-  batch fails for a strict feed;
-* lineage ``source_file`` (full path) and ``ingest_ts`` (load time) are added.
+* the saved feed schema **widens** when a file brings a new column (older rows read NULL);
+* a strict feed refuses files with other columns than it knows: they are listed and left out, the
+  other files load, and the run then fails naming the feed. A corrected delivery loads next time;
+* lineage ``source_file`` (full path) and ``ingest_ts`` (load time) are added. Of files loaded
+  together, the one modified earlier gets the earlier load time.
 
 The micro-batch is appended to the bronze table as its own partition, replaced if the batch is
 replayed after a failure, so every landing line reaches bronze exactly once.
@@ -49,16 +51,27 @@ class LandingFeed:
     """One feed in the landing folder.
 
     table: bronze table name. glob: file-name pattern of its files. schema: declared types of
-    business columns (``None`` keeps every column as text). strict: fail on a header with columns
-    the saved schema lacks, instead of widening it. multiline: allow line breaks inside quoted
-    cells (files are then read whole rather than split).
+    business columns (``None`` keeps every column as text). strict: refuse files with columns
+    the saved schema lacks, instead of widening it. header: refuse files that don't bring exactly
+    these columns, in any order. multiline: allow line breaks inside quoted cells; turn it off for
+    files so large that Spark should split them. whole_records: keep a record with more or fewer
+    cells than its header whole in ``_rescued_data``, with NULL in every business column; otherwise
+    its cells are bound from the left and only surplus ones are kept there.
     """
 
     table: str
     glob: str
     schema: T.StructType | None = None
     strict: bool = False
-    multiline: bool = False
+    multiline: bool = True
+    header: tuple[str, ...] | None = None
+    whole_records: bool = False
+
+    def unfit(self, names: Sequence[str], saved: T.StructType | None) -> bool:
+        """Whether a file with these columns is refused."""
+        if self.header is not None:
+            return sorted(names) != sorted(self.header)
+        return self.strict and saved is not None and not set(names) <= {*saved.fieldNames(), *LINEAGE}
 
 
 # -- reading landing files ------------------------------------------------------------------------
@@ -140,14 +153,19 @@ def surplus_cells(record: Column, width: int) -> Column:
     return F.when(F.size(filled) > 0, F.to_json(filled))
 
 
-def read_landing_files(spark: SparkSession, paths: Sequence[str], multiline: bool = False) -> DataFrame:
-    """Rows of CSV files bound to their own header names, all text, plus ``_rescued_data`` and ``source_file``.
+_MODIFIED = "_modified_micros"
+
+
+def read_landing_files(spark: SparkSession, headers: dict[str, tuple[str, ...]], multiline: bool = True,
+                       whole_records: bool = False) -> DataFrame:
+    """Rows of CSV files bound to their own header names (see :func:`file_headers`), all text.
 
-    Columns come in order of first appearance; a column a file lacks is NULL on its rows. Cells beyond
-    the header go to ``_rescued_data``.
+    ``_rescued_data`` and ``source_file`` follow, and when the file was modified. Columns come in order
+    of first appearance; a column a file lacks is NULL on its rows. Cells beyond the header go to
+    ``_rescued_data``, or with ``whole_records`` the text of every record with too many or too few cells.
     """
     groups: dict[tuple[str, ...], list[str]] = defaultdict(list)
-    for path, names in file_headers(spark, paths).items():
+    for path, names in headers.items():
         groups[names].append(path)
     frames = []
     for names, group in groups.items():
@@ -155,11 +173,18 @@ def read_landing_files(spark: SparkSession, paths: Sequence[str], multiline: boo
         rescued = surplus_cells(F.col(_RECORD), len(names))
         if RESCUED in names:
             rescued = F.coalesce(rescued, F.col(RESCUED))
-        frames.append(spark.read.options(**_CSV_OPTIONS).option("multiLine", str(multiline).lower())
-                      .option("columnNameOfCorruptRecord", _RECORD).option("columnPruning", "false")
-                      .option("maxColumns", max(_MAX_COLUMNS, 2 * len(names)))
-                      .schema(schema).csv(group)
-                      .withColumns({RESCUED: rescued, "source_file": F.col("_metadata.file_path")}).drop(_RECORD))
+        read = (spark.read.options(**_CSV_OPTIONS).option("multiLine", str(multiline).lower())
+                .option("columnNameOfCorruptRecord", _RECORD).option("columnPruning", "false")
+                .option("maxColumns", max(_MAX_COLUMNS, 2 * len(names)))
+                .schema(schema).csv(group)
+                .withColumns({"source_file": F.col("_metadata.file_path"),
+                              _MODIFIED: F.unix_micros(F.col("_metadata.file_modification_time"))}))
+        cells = [F.col(f"`{n}`") for n in names if n != RESCUED]
+        if whole_records:
+            uneven = F.regexp_replace(_RECORD, r"\r?\n\z", "")  # Spark gives the text of records whose cells don't match
+            rescued = F.coalesce(uneven, F.col(RESCUED)) if RESCUED in names else uneven
+            cells = [F.when(F.col(_RECORD).isNull(), F.col(f"`{n}`")).alias(n) for n in names if n != RESCUED]
+        frames.append(read.select(*cells, rescued.alias(RESCUED), "source_file", _MODIFIED))
     if not frames:
         raise ValueError("no landing files to read")
     out = frames[0]
@@ -212,7 +237,8 @@ def apply_declared_types(df: DataFrame, schema: T.StructType) -> DataFrame:
         before = F.from_json(RESCUED, T.MapType(T.StringType(), T.StringType()))
         cells = F.map_concat(cells, F.coalesce(before, F.create_map().cast("map<string,string>")))
     return df.select(*[typed[c].alias(c) if c in typed else F.col(c) for c in df.columns if c != RESCUED],
-                     F.when(F.size(cells) > 0, F.to_json(cells)).alias(RESCUED))
+                     F.when(F.size(cells) > 0, F.to_json(cells))
+                     .otherwise(F.col(RESCUED) if RESCUED in df.columns else F.lit(None)).alias(RESCUED))
 
 
 # -- schema state -------------------------------------------------------------------------------------
@@ -247,13 +273,11 @@ class SchemaStore:
          .write.mode("append").json(f"{self.root}/{table}"))
 
 
-def widen(saved: T.StructType | None, names: Iterable[str], strict: bool, table: str) -> T.StructType:
+def widen(saved: T.StructType | None, names: Iterable[str]) -> T.StructType:
     """The saved text schema plus any new column names, in order of appearance."""
     saved = saved or T.StructType()
     known = set(saved.fieldNames())
     new = [n for n in names if n not in known and n not in LINEAGE]
-    if new and strict and saved.fields:
-        raise ValueError(f"feed {table}: files bring columns the saved schema lacks: {new}")
     return T.StructType(saved.fields + [T.StructField(n, T.StringType()) for n in dict.fromkeys(new)])
 
 
@@ -261,9 +285,13 @@ def widen(saved: T.StructType | None, names: Iterable[str], strict: bool, table:
 class LandingIngestion:
     """Streams each feed's new landing files into its bronze table in ``store``.
 
-    State (checkpoints and saved schemas) lives under ``state_root``, one folder per feed.
+    State (checkpoints, saved schemas and lists of refused files) lives under ``state_root``, one folder
+    per feed.
     """
 
+    _REFUSED = T.StructType([T.StructField("path", T.StringType()), T.StructField("columns", T.ArrayType(T.StringType())),
+                             T.StructField("refused_at", T.TimestampType())])
+
     def __init__(self, spark: SparkSession, store: TableStore, landing_dir: str, state_root: str,
                  max_files_per_trigger: int = 1000):
         self.spark = spark
@@ -272,6 +300,7 @@ class LandingIngestion:
         self.state_root = state_root.rstrip("/")
         self.schemas = SchemaStore(spark, state_root)
         self.max_files_per_trigger = max_files_per_trigger
+        self._just_refused: dict[str, list[str]] = defaultdict(list)
 
     def new_files(self, feed: LandingFeed) -> DataFrame:
         """Streaming paths of files at any depth matching the feed's glob that earlier runs did not process."""
@@ -280,29 +309,59 @@ class LandingIngestion:
                 .option("recursiveFileLookup", "true")
                 .option("maxFileAge", "36500d")
                 .option("maxFilesPerTrigger", self.max_files_per_trigger)
-                .load(self.landing_dir).select("path"))
+                .option("ignoreMissingFiles", "true")  # a file may be withdrawn before a failed batch is repeated
+                .load(self.landing_dir).select("path", F.unix_micros("modificationTime").alias("modified")))
+
+    def refused_files(self, feed: LandingFeed) -> DataFrame:
+        """All files that a strict feed has refused so far: ``path``, its ``columns`` and ``refused_at``."""
+        try:
+            return self.spark.read.schema(self._REFUSED).option("recursiveFileLookup", "true").json(f"{self.state_root}/refused/{feed.table}")
+        except AnalysisException:
+            return self.spark.createDataFrame([], self._REFUSED)
+
+    def _refuse(self, feed: LandingFeed, files: dict[str, tuple[str, ...]], batch_id: int) -> None:
+        """List the refused files of a batch; a repeated batch replaces its own list."""
+        (self.spark.createDataFrame([(path, list(names)) for path, names in files.items()], "path string, columns array<string>")
+         .withColumn("refused_at", F.current_timestamp()).coalesce(1)
+         .write.mode("overwrite").json(f"{self.state_root}/refused/{feed.table}/{batch_id:012d}"))
+        self._just_refused[feed.table] += files
+
+    def load_batch(self, feed: LandingFeed, modified: dict[str, int], batch_id: int) -> None:
+        """Read one micro-batch of files and store it as that batch's bronze partition.
 
-    def load_batch(self, feed: LandingFeed, paths: Sequence[str], batch_id: int) -> None:
-        """Read one micro-batch of files and store it as that batch's bronze partition."""
-        rows = read_landing_files(self.spark, paths, feed.multiline)
-        names = [c for c in rows.columns if c not in (*LINEAGE, RESCUED)]
+        ``modified`` has the files' modification times in microseconds.
+        """
+        loaded_at = time.time_ns() // 1000
         saved = self.schemas.load(feed.table)
-        schema = widen(saved, names, feed.strict, feed.table)
+        headers = file_headers(self.spark, list(modified))
+        refused = {path: names for path, names in headers.items() if feed.unfit(names, saved)}
+        if refused:
+            self._refuse(feed, refused, batch_id)
+            headers = {path: names for path, names in headers.items() if path not in refused}
+        if not headers:
+            return
+        rows = read_landing_files(self.spark, headers, feed.multiline, feed.whole_records)
+        names = [c for c in rows.columns if c not in (*LINEAGE, RESCUED, _MODIFIED)]
+        schema = widen(saved, names)
         if saved is None or len(schema.fields) != len(saved.fields):
             self.schemas.save(feed.table, schema)
+        # One row per file of the batch at most, so the join below is a small one.
+        order = [(micros, k) for k, micros in enumerate(sorted(set(modified.values())))]
+        rows = rows.join(F.broadcast(self.spark.createDataFrame(order, f"{_MODIFIED} long, _load_order long")), _MODIFIED, "left")
+        load_time = F.timestamp_micros(F.lit(loaded_at) + F.coalesce("_load_order", F.lit(len(order)))).alias("ingest_ts")
         aligned = rows.select(*[F.col(n) if n in names else F.lit(None).cast("string").alias(n)
-                                for n in schema.fieldNames() if n != RESCUED], RESCUED, "source_file")
+                                for n in schema.fieldNames() if n != RESCUED], RESCUED, "source_file", load_time)
         if feed.schema is not None:
             aligned = apply_declared_types(aligned, feed.schema)
-        self.store.append_run(aligned.withColumn("ingest_ts", F.current_timestamp()),
+        self.store.append_run(aligned.select(*[c for c in aligned.columns if c != "ingest_ts"], "ingest_ts"),
                               self.store.layers.bronze, feed.table, f"{batch_id:012d}")
 
     def start(self, feed: LandingFeed) -> StreamingQuery:
         """Start draining the feed's available files; returns without waiting."""
         def each_batch(batch: DataFrame, batch_id: int) -> None:
-            paths = [r.path for r in batch.collect()]
-            if paths:
-                self.load_batch(feed, paths, batch_id)
+            modified = {r.path: r.modified for r in batch.collect()}
+            if modified:
+                self.load_batch(feed, modified, batch_id)
 
         return (self.new_files(feed).writeStream
                 .queryName(f"ingest_{feed.table}")
@@ -312,7 +371,8 @@ class LandingIngestion:
                 .start())
 
     def run(self, feeds: Sequence[LandingFeed]) -> None:
-        """Drain all feeds' available files, wait for every stream, and raise if any failed."""
+        """Drain all feeds' available files, wait for every stream, and raise if any failed or refused a file."""
+        self._just_refused.clear()
         queries = [(feed, self.start(feed)) for feed in feeds]
         failures = []
         for feed, query in queries:
@@ -320,6 +380,8 @@ class LandingIngestion:
                 query.awaitTermination()
             except Exception as exc:  # collected so every stream is awaited before raising
                 failures.append(f"{feed.table}: {exc}")
+            if refused := self._just_refused[feed.table]:
+                failures.append(f"{feed.table}: refused for their columns: {', '.join(refused)}")
         if failures:
             raise RuntimeError("ingestion failed for " + "; ".join(failures))
 
@@ -357,8 +419,9 @@ def infer_types(df: DataFrame, text_columns: Iterable[str] = (), skip: Iterable[
 
 
 def landing_paths(spark: SparkSession, landing_dir: str, glob: str) -> list[str]:
-    """Paths of the files matching ``glob`` in the landing folder (contents are not read)."""
-    files = spark.read.format("binaryFile").option("pathGlobFilter", glob).load(landing_dir).select("path")
+    """Paths of the files at any depth matching ``glob`` in the landing folder (contents are not read)."""
+    files = (spark.read.format("binaryFile").option("pathGlobFilter", glob).option("recursiveFileLookup", "true")
+             .load(landing_dir).select("path"))
     return [r.path for r in files.collect()]
 
 
@@ -377,7 +440,7 @@ def infer_feed_schema(spark: SparkSession, landing_dir: str, feed: LandingFeed,
         paths = landing_paths(spark, landing_dir, feed.glob)
         if not paths:
             raise ValueError(f"feed {feed.table}: no landing files and no saved schema")
-        business = infer_types(read_landing_files(spark, paths, feed.multiline), text_columns)
+        business = infer_types(read_landing_files(spark, file_headers(spark, paths), feed.multiline).drop(_MODIFIED), text_columns)
         return T.StructType(business.fields + [T.StructField("source_file", T.StringType()),
                                                T.StructField("ingest_ts", T.TimestampType())])
 

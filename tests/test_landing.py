@@ -6,10 +6,11 @@ import json
 import os
 import tempfile
 
+import pytest
 from pyspark.sql import types as T
 
 from refinery.sources.landing import (
-    LandingFeed, LandingIngestion, SchemaStore, apply_declared_types, infer_feed_schema, read_landing_files)
+    LandingFeed, LandingIngestion, SchemaStore, apply_declared_types, file_headers, infer_feed_schema, read_landing_files)
 from refinery.sources.tables import TableStore
 
 
@@ -101,7 +102,7 @@ def test_read_landing_files_groups_headers(spark):
     landing, _, _ = setup(spark)
     a = write(landing, "a.csv", "x,y\n1,2\n")
     b = write(landing, "b.csv", "y,x\n3,4\n")
-    got = sorted((r.x, r.y) for r in read_landing_files(spark, [a, b]).collect())
+    got = sorted((r.x, r.y) for r in read_landing_files(spark, file_headers(spark, [a, b])).collect())
     assert got == [("1", "2"), ("4", "3")]
 
 
@@ -130,7 +131,7 @@ def test_deliveries_in_subfolders_are_loaded(spark):
 def test_long_headers_keep_all_columns(spark):
     names = [f"{k}_{'x' * 100_000}" for k in range(12)]
     path = write(tempfile.mkdtemp(prefix="refinery-landing-"), "wide.csv", ",".join(names) + "\n" + ",".join(map(str, range(12))) + "\n")
-    (row,) = read_landing_files(spark, [path]).collect()
+    (row,) = read_landing_files(spark, file_headers(spark, [path])).collect()
     assert list(row)[:12] == [str(k) for k in range(12)]
 
 
@@ -143,3 +144,72 @@ def test_cells_beyond_the_header_are_rescued(spark):
     got = {(r.a, r.b): r._rescued_data and json.loads(r._rescued_data) for r in store.read("bronze", "t_raw").collect()}
     assert got == {("1", "2"): None, (None, "x,y"): {"_c2": "3", "_c4": 'say "hi", you'}, ("4", None): None, ("5", "6"): None}
     assert [json.loads(r._rescued_data) for r in store.read("bronze", "q_raw").collect()] == [{"a": "n/a", "_c2": "3"}]
+
+
+def test_malformed_records_are_kept_whole(spark):
+    landing, store, job = setup(spark)
+    # made-up records, some deliberately malformed
+    good = ['"a","1","two\nlines"', '"b",,"say ""hi"", you"', ",,"]
+    bad = ['"c",1,5,"more\ncells"', '"d"', '"e",""', ',,,']
+    for name, end in (("t_1.csv", "\n"), ("t_2.csv", "")):
+        write(landing, name, "k,v,note\n" + "\n".join(line for pair in zip([*good, '"z","9","last"'], bad, strict=True) for line in pair) + end)
+    typed = T.StructType([T.StructField("v", T.IntegerType())])
+    job.run([LandingFeed("t_raw", "t_*", whole_records=True), LandingFeed("typed_raw", "t_*", schema=typed, whole_records=True)])
+    wanted = [("a", "1", "two\nlines", None), ("b", None, 'say "hi", you', None), (None, None, None, None), ("z", "9", "last", None),
+              *[(None, None, None, record) for record in bad]]
+    for table, as_typed in (("t_raw", str), ("typed_raw", int)):
+        got = [(r.k, r.v, r.note, r._rescued_data) for r in store.read("bronze", table).collect()]
+        assert sorted(got, key=repr) == sorted([(k, v and as_typed(v), note, record) for k, v, note, record in wanted] * 2, key=repr)
+
+
+def test_refused_files_stop_neither_others_nor_later_runs(spark):
+    landing, store, job = setup(spark)
+    feed = LandingFeed("s_raw", "s_*", header=("id", "v"))
+    write(landing, "s_1.csv", "id,v\n1,a\n")
+    job.run([feed])
+    renamed = write(landing, "s_2.csv", "id,reading\n2,b\n")
+    write(landing, "s_3.csv", "v,id\nc,3\n")
+    with pytest.raises(RuntimeError, match=r"s_raw: refused.*s_2.csv"):
+        job.run([feed])
+    assert rows(store, "s_raw", "id", "v") == [("1", "a"), ("3", "c")]
+    os.remove(renamed)
+    write(landing, "s_4.csv", "id\n4\n")
+    again = LandingIngestion(spark, store, landing, job.state_root)
+    with pytest.raises(RuntimeError, match="s_4.csv"):
+        again.run([feed])
+    write(landing, "s_5.csv", "id,v\n2,b\n")
+    again.run([feed])
+    assert rows(store, "s_raw", "id", "v") == [("1", "a"), ("2", "b"), ("3", "c")]
+    assert sorted((r.path.rsplit("/", 1)[-1], r.columns) for r in again.refused_files(feed).collect()) == [("s_2.csv", ["id", "reading"]), ("s_4.csv", ["id"])]
+
+
+def test_a_batch_goes_on_after_its_file_is_withdrawn(spark):
+    landing, store, job = setup(spark)
+    feed = LandingFeed("t_raw", "t_*")
+    write(landing, "t_1.csv", "id\n1\n")
+    gone = write(landing, "t_2.csv", "id\n2\n")
+    stored, store.append_run = store.append_run, None  # the batch fails after its files were noted
+    with pytest.raises(RuntimeError, match="t_raw"):
+        job.run([feed])
+    store.append_run = stored
+    os.remove(gone)
+    job.run([feed])
+    assert rows(store, "t_raw", "id") == [("1",)]
+
+
+def test_files_modified_earlier_count_as_loaded_first(spark):
+    landing, store, job = setup(spark)
+    for k, name in enumerate(["t_9.csv", "t_1.csv", "t_5.csv"]):
+        write(landing, name, f"id\n{k}\n", mtime=1_700_000_000 + k)
+    job.run([LandingFeed("t_raw", "t_*")])
+    loaded = store.read("bronze", "t_raw").orderBy("ingest_ts").collect()
+    assert [r.id for r in loaded] == ["0", "1", "2"] and len({r.ingest_ts for r in loaded}) == 3
+
+
+def test_types_are_inferred_from_subfolders_too(spark):
+    landing, _, _ = setup(spark)
+    os.makedirs(os.path.join(landing, "mes"))
+    write(landing, "f_1.csv", "n\n1\n")
+    write(os.path.join(landing, "mes"), "f_1.csv", "n\n1.5\n")
+    schema, _ = infer_feed_schema(spark, landing, LandingFeed("f_raw", "f_*"), SchemaStore(spark, os.path.join(os.path.dirname(landing), "state")))
+    assert schema["n"].dataType == T.DoubleType()
