@@ -6,14 +6,18 @@ reader can use them. Two kinds exist:
 * **snapshot** tables (silver and gold) are replaced whole by :meth:`TableStore.publish`. Each
   publish writes a new snapshot directory and only then appends a pointer row to the table's
   ``_meta`` log, so a publish that fails midway leaves the previous snapshot current and complete.
-* **append** tables (quarantines) keep every run's rows in a ``dq_run=<run id>`` partition.
-  :meth:`TableStore.append_run` uses dynamic partition overwrite, so retrying a run replaces its
-  own rows and a new run id appends.
+  Earlier snapshots stay readable until :meth:`TableStore.expire_snapshots` drops them.
+* **append** tables (quarantines) keep every run's rows in a ``run_part=<run id>`` folder.
+  :meth:`TableStore.append_run` replaces that folder whole, so a retried run leaves exactly its own
+  rows, even if it has none this time, and a new run id appends.
+
+Columns are only ever added, and bind by name. An append whose columns have other types than the
+table's is refused before anything is written.
 
 The ``_meta`` log is itself written with Spark (one small JSON file per change), so the store works
-on any file system Spark can write. Each current table is also registered as a view
-``<layer>.<table>`` in the session catalog for SQL users; the store re-registers views at startup
-with :meth:`TableStore.register_all`. A store object remembers the metadata it wrote or read, so
+on any file system Spark can write. Each current table is also registered as an external table
+``<layer>.<table>`` in the session catalog for SQL users, with its declared columns; the store
+registers tables again at startup with :meth:`TableStore.register_all`. A store object remembers the metadata it wrote or read, so
 use one store object per writer.
 """
 
@@ -24,6 +28,7 @@ import time
 import uuid
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
+from urllib.parse import quote
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, Row, SparkSession
@@ -31,6 +36,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 RUN_PARTITION = "run_part"
+_EXPIRED = "expired"
 
 _META_SCHEMA = T.StructType(
     [
@@ -75,7 +81,7 @@ class Layers:
 
 
 class TableStore:
-    """Parquet tables under ``root``, published safely and registered as catalog views."""
+    """Parquet tables under ``root``, published safely and registered in the catalog."""
 
     def __init__(self, spark: SparkSession, root: str, layers: Layers = Layers(), register_views: bool = True):
         self.spark = spark
@@ -83,6 +89,7 @@ class TableStore:
         self.layers = layers
         self.register_views = register_views
         self._known: dict[tuple[str, str], Row] = {}
+        self._published: set[str] = set()
 
     # -- locations and metadata -------------------------------------------------------------
     def location(self, layer: str, name: str) -> str:
@@ -96,7 +103,7 @@ class TableStore:
             return self._known[(layer, name)]
         try:
             meta = self.spark.read.schema(_META_SCHEMA).json(self._meta_path(layer, name))
-            rows = meta.orderBy(F.col("seq").desc()).limit(1).collect()
+            rows = meta.where(F.col("kind") != _EXPIRED).orderBy(F.col("seq").desc()).limit(1).collect()
         except AnalysisException:
             return None
         if rows:
@@ -108,7 +115,8 @@ class TableStore:
         row = Row(seq=time.time_ns(), kind=kind, snapshot=snapshot, run_id=run_id, schema_json=schema.json())
         values = [F.lit(v).cast(f.dataType).alias(f.name) for v, f in zip(tuple(row), _META_SCHEMA.fields)]
         self.spark.range(1).select(*values).write.mode("append").json(self._meta_path(layer, name))
-        self._known[(layer, name)] = row
+        if kind != _EXPIRED:
+            self._known[(layer, name)] = row
 
     def exists(self, layer: str, name: str) -> bool:
         return self._current(layer, name) is not None
@@ -122,10 +130,44 @@ class TableStore:
         if partition_by:
             writer = writer.partitionBy(*partition_by)
         writer.parquet(snapshot)
+        self._published.add(snapshot)
         self._log(layer, name, "snapshot", snapshot, run_id, df.schema)
         self._register(layer, name)
         return self.read(layer, name)
 
+    def snapshots(self, layer: str, name: str) -> DataFrame:
+        """Snapshots that can be read, newest first: ``snapshot``, ``seq``, ``run_id``, ``schema_json`` and ``is_current``."""
+        log = self.spark.read.schema(_META_SCHEMA).json(self._meta_path(layer, name)).where("snapshot IS NOT NULL")
+        latest = F.max(F.struct("seq", "run_id", "schema_json"))
+        known = log.groupBy("snapshot").agg(F.min("seq").alias("seq"), latest.alias("latest"), F.bool_or(F.col("kind") == _EXPIRED).alias("gone"))
+        current = self._current(layer, name)
+        return (known.where(~F.col("gone"))
+                .select("snapshot", "seq", "latest.run_id", "latest.schema_json",
+                        (F.col("snapshot") == F.lit(current.snapshot if current else None)).alias("is_current"))
+                .orderBy(F.col("seq").desc()))
+
+    def read_snapshot(self, layer: str, name: str, snapshot: str) -> DataFrame:
+        """The rows of one of the table's :meth:`snapshots`."""
+        found = self.snapshots(layer, name).where(F.col("snapshot") == snapshot).first()
+        if found is None:
+            raise LookupError(f"table {layer}.{name} has no readable snapshot {snapshot}")
+        return self.spark.read.schema(T.StructType.fromJson(_json(found.schema_json))).parquet(snapshot)
+
+    def expire_snapshots(self, layer: str, name: str, keep: int = 2) -> list[str]:
+        """Drop all but the newest ``keep`` snapshots; the current one always stays.
+
+        Dropped snapshots leave the list first, so that no new reader picks one, and then their data goes.
+        A store removes only data that it published itself. The folders of older snapshots are returned, for
+        whoever cleans up the storage.
+        """
+        old = [r.snapshot for r in self.snapshots(layer, name).collect()[max(keep, 1):] if not r.is_current]
+        for snapshot in old:
+            self._log(layer, name, _EXPIRED, snapshot, None, T.StructType())
+        for snapshot in self._published.intersection(old):
+            path = self.spark._jvm.org.apache.hadoop.fs.Path(snapshot)
+            path.getFileSystem(self.spark._jsc.hadoopConfiguration()).delete(path, True)
+        return [snapshot for snapshot in old if snapshot not in self._published]
+
     # -- append tables ------------------------------------------------------------------------
     def append_run(self, df: DataFrame, layer: str, name: str, run_id: str,
                    partition_by: Sequence[str] = ()) -> None:
@@ -135,14 +177,15 @@ class TableStore:
         """
         current = self._current(layer, name)
         declared = T.StructType.fromJson(_json(current.schema_json)) if current else T.StructType()
-        merged = _widen(declared, df.schema)
-        (df.withColumn(RUN_PARTITION, F.lit(run_id))
-         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy(RUN_PARTITION, *partition_by).parquet(f"{self.location(layer, name)}/data"))
+        merged = _widen(declared, df.schema, f"{layer}.{name}")
+        writer = df.write.mode("overwrite").option("partitionOverwriteMode", "static")
+        if partition_by:
+            writer = writer.partitionBy(*partition_by)
+        writer.parquet(f"{self.location(layer, name)}/data/{RUN_PARTITION}={quote(run_id, safe='')}")
         if current is None or len(merged.fields) != len(declared.fields):
             # the log only changes when the table is new or gains columns
             self._log(layer, name, "append", None, run_id, merged)
-            self._register(layer, name)
+        self._register(layer, name)
 
     def add_columns(self, layer: str, name: str, fields: Iterable[T.StructField]) -> bool:
         """Declare new nullable columns on an existing table; old rows read NULL there.
@@ -154,7 +197,7 @@ class TableStore:
         if current is None:
             return False
         declared = T.StructType.fromJson(_json(current.schema_json))
-        widened = _widen(declared, T.StructType(list(fields)))
+        widened = _widen(declared, T.StructType(list(fields)), f"{layer}.{name}")
         if len(widened.fields) == len(declared.fields):
             return False
         self._log(layer, name, current.kind, current.snapshot, current.run_id, widened)
@@ -192,7 +235,7 @@ class TableStore:
     def preview(self, layer: str, name: str, n: int = 10) -> DataFrame:
         return preview(self.read(layer, name), n)
 
-    # -- catalog views ----------------------------------------------------------------------------
+    # -- catalog tables ---------------------------------------------------------------------------
     def _register(self, layer: str, name: str) -> None:
         if not self.register_views:
             return
@@ -200,11 +243,25 @@ class TableStore:
         if current is None:
             return
         self.spark.sql(f"CREATE SCHEMA IF NOT EXISTS `{layer}` LOCATION '{self.root}/{layer}'")
-        if current.kind == "snapshot":
-            source = f"parquet.`{current.snapshot}`"
-        else:
-            source = f"parquet.`{self.location(layer, name)}/data`"
-        self.spark.sql(f"CREATE OR REPLACE VIEW `{layer}`.`{name}` AS SELECT * FROM {source}")
+        table, columns = f"`{layer}`.`{name}`", T.StructType.fromJson(_json(current.schema_json)).fields
+        location = current.snapshot
+        if current.kind != "snapshot":
+            columns, location = [*columns, T.StructField(RUN_PARTITION, T.StringType())], f"{self.location(layer, name)}/data"
+        known = {}
+        if self.spark.catalog.tableExists(table):
+            if self.spark.catalog.getTable(table).tableType == "VIEW":
+                self.spark.sql(f"DROP VIEW {table}")
+            else:
+                known = {f.name: f.dataType for f in self.spark.table(table).schema.fields}
+        wanted = {f.name: f.dataType for f in columns}
+        if not known or any(wanted.get(column) != dtype for column, dtype in known.items()):
+            self.spark.sql(f"DROP TABLE IF EXISTS {table}")  # an external table: its data stays
+            self.spark.sql(f"CREATE TABLE {table} ({_ddl(columns)}) USING parquet LOCATION '{location}'")
+            return
+        if added := [f for f in columns if f.name not in known]:
+            self.spark.sql(f"ALTER TABLE {table} ADD COLUMNS ({_ddl(added)})")
+        self.spark.sql(f"ALTER TABLE {table} SET LOCATION '{location}'")
+        self.spark.catalog.refreshTable(table)
 
     def register_all(self, tables: Sequence[tuple[str, str]]) -> None:
         for layer, name in tables:
@@ -224,8 +281,14 @@ def _json(text: str):
     return json.loads(text)
 
 
-def _widen(base: T.StructType, extra: T.StructType) -> T.StructType:
-    names = {f.name for f in base.fields}
-    return T.StructType(list(base.fields) + [T.StructField(f.name, f.dataType, True)
-                                              for f in extra.fields if f.name not in names])
+def _ddl(fields: Iterable[T.StructField]) -> str:
+    return ", ".join(f"`{f.name.replace('`', '``')}` {f.dataType.simpleString()}" for f in fields)
+
 
+def _widen(base: T.StructType, extra: T.StructType, table: str) -> T.StructType:
+    """``base`` with the columns of ``extra`` that it lacks; a column that both have must keep its type."""
+    known = {f.name: f.dataType.simpleString() for f in base.fields}
+    for f in extra.fields:
+        if known.get(f.name, f.dataType.simpleString()) != f.dataType.simpleString():
+            raise TypeError(f"table {table}: column {f.name} is {known[f.name]}, not {f.dataType.simpleString()}")
+    return T.StructType(list(base.fields) + [T.StructField(f.name, f.dataType, True) for f in extra.fields if f.name not in known])

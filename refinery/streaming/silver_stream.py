@@ -96,7 +96,7 @@ class StreamingSilver:
         try:
             clean, rejects = split(tagged)
             self.store.append_run(quarantine_rows(rejects, self.ctx), silver, self.feed.quarantine_table,
-                                  f"{self.ctx.run_id}-{part}")
+                                  f"stream-{part}")  # not the run id: another process may replay the batch
             self.store.append_run(clean, silver, self.feed.silver_table, part)
             new_keys = (tagged.where(F.col(DQ_RULE).isNull() | F.col(DQ_RULE).isin("future", "orphan"))
                         .select(self._month().alias(KEY_MONTH), *self.feed.unique_key)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import os
 import tempfile
 
 import pytest
@@ -63,3 +64,48 @@ def test_preview(spark):
     assert sorted(r.x for r in preview(df, 2).collect()) in ([1, 1], [1, 2])
     with pytest.raises(ValueError):
         preview(df, -1)
+
+
+def test_an_empty_retry_leaves_no_rows(spark, store):
+    rows = spark.createDataFrame([("a", 1), ("b", 2)], "k string, month int")
+    for run in ("2025-07-01 nightly/1", "r2"):
+        store.append_run(rows, "silver", "q", run)
+    store.append_run(rows.limit(0), "silver", "q", "2025-07-01 nightly/1")
+    assert {r.run_part for r in store.read("silver", "q").collect()} == {"r2"}
+    store.append_run(rows, "silver", "seen", "r1", partition_by=["month"])
+    store.append_run(rows.where("month = 2"), "silver", "seen", "r1", partition_by=["month"])
+    assert [r.k for r in store.read("silver", "seen").collect()] == ["b"]
+
+
+def test_sql_shows_added_columns_at_once(spark, store):
+    store.append_run(spark.createDataFrame([("a",)], "k string"), "silver", "shown", "r1")
+    store.add_columns("silver", "shown", [T.StructField("x", T.LongType())])
+    assert [tuple(r) for r in spark.sql("SELECT k, x, run_part FROM silver.shown").collect()] == [("a", None, "r1")]
+    store.append_run(spark.createDataFrame([(1, 2.5, "b")], "x long, y double, k string"), "silver", "shown", "r2")
+    assert sorted(tuple(r) for r in spark.sql("SELECT k, x, y FROM silver.shown").collect() if r.k == "b") == [("b", 1, 2.5)]
+    assert spark.sql("SELECT count(*) FROM silver.shown").first()[0] == 2
+
+
+def test_a_clashing_type_is_refused_before_writing(spark, store):
+    store.append_run(spark.createDataFrame([("a", 1.5)], "k string, v double"), "silver", "typed", "r1")
+    with pytest.raises(TypeError, match="column v is double, not string"):
+        store.append_run(spark.createDataFrame([("b", "1,5")], "k string, v string"), "silver", "typed", "r1")
+    assert [tuple(r) for r in store.read("silver", "typed").collect()] == [("a", 1.5, "r1")]
+
+
+def test_old_snapshots_expire_and_the_current_one_stays(spark, store):
+    for n in (1, 2, 3):
+        store.publish(spark.range(n), "gold", "kept", f"r{n}")
+    first = store.snapshots("gold", "kept").collect()[-1].snapshot
+    assert store.expire_snapshots("gold", "kept", keep=2) == []
+    assert store.expire_snapshots("gold", "kept", keep=2) == []
+    left = store.snapshots("gold", "kept").collect()
+    assert [(r.run_id, r.is_current, store.read_snapshot("gold", "kept", r.snapshot).count()) for r in left] == [("r3", True, 3), ("r2", False, 2)]
+    with pytest.raises(LookupError):
+        store.read_snapshot("gold", "kept", first)
+    assert not os.path.exists(first.removeprefix("file:")) and os.path.exists(left[1].snapshot.removeprefix("file:"))
+    # Another store lists what it did not publish instead of removing it.
+    other = TableStore(spark, store.root)
+    assert other.expire_snapshots("gold", "kept", keep=0) == [left[1].snapshot]
+    assert os.path.exists(left[1].snapshot.removeprefix("file:"))
+    assert other.read("gold", "kept").count() == spark.table("gold.kept").count() == 3
