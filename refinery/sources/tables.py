@@ -71,6 +71,14 @@ def fresh_root(spark: SparkSession, label: str) -> str:
     return f"{work_root(spark)}/refinery/{label}-{time.strftime('%Y%m%dT%H%M%S')}-{uuid.uuid4().hex[:8]}"
 
 
+class ClashingType(TypeError):
+    """An append whose ``column`` has another type than the table's."""
+
+    def __init__(self, table: str, column: str, known: str, given: str):
+        super().__init__(f"table {table}: column {column} is {known}, not {given}")
+        self.column = column
+
+
 @dataclass(frozen=True)
 class Layers:
     """Names of the three layers (used as folder names and catalog schemas)."""
@@ -290,5 +298,5 @@ def _widen(base: T.StructType, extra: T.StructType, table: str) -> T.StructType:
     known = {f.name: f.dataType.simpleString() for f in base.fields}
     for f in extra.fields:
         if known.get(f.name, f.dataType.simpleString()) != f.dataType.simpleString():
-            raise TypeError(f"table {table}: column {f.name} is {known[f.name]}, not {f.dataType.simpleString()}")
+            raise ClashingType(table, f.name, known[f.name], f.dataType.simpleString())
     return T.StructType(list(base.fields) + [T.StructField(f.name, f.dataType, True) for f in extra.fields if f.name not in known])
