@@ -9,7 +9,7 @@ arrives months late simply adds to its own day or hour.
 from __future__ import annotations
 
 from collections.abc import Callable
-from datetime import datetime, timedelta
+from datetime import datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -50,71 +50,32 @@ def hourly_from_deltas(store: TableStore) -> DataFrame:
                     "event_type", "events"))
 
 
-class WatermarkedDailyCounts:
-    """Raw events per UTC day with a 7-day event-time watermark and bounded state.
+#: With one stateful step in a query, rows are late by the watermark in force and not by the one before it.
+_ONE_STATEFUL_STEP = "spark.sql.streaming.statefulOperator.allowMultiple"
 
-    Before each micro-batch the watermark is the latest event time of all earlier batches minus
-    ``delay`` (none before the first). A row whose UTC day ends at or before that watermark is
-    dropped; rows with an unreadable time or a time after ``as_of`` are ignored. State is a small
-    snapshot per batch: the counts of days still open and the latest event time; a day leaves the
-    state once the watermark passes its end. (Spark's built-in watermark drops late rows one batch
-    later than this, so the rule is applied explicitly.) Every write is keyed by the batch id, so a
-    replayed batch changes nothing.
-    """
 
-    STATE = "daily_event_count_state"
-
-    def __init__(self, store: TableStore, as_of: datetime, delay: timedelta = timedelta(days=7)):
-        self.store = store
-        self.as_of = as_of
-        self.delay_micros = int(delay / timedelta(microseconds=1))
-
-    def _previous_state(self, batch_id: int):
-        if not self.store.exists(self.store.layers.gold, self.STATE):
-            return [], None
-        state = (self.store.read(self.store.layers.gold, self.STATE)
-                 .where(F.col("batch_id") < batch_id))
-        latest = state.agg(F.max("batch_id")).first()[0]
-        if latest is None:
-            return [], None
-        rows = state.where(F.col("batch_id") == latest).collect()
-        clock = next((r.max_micros for r in rows if r.event_date is None), None)
-        return [(r.event_date, r.events) for r in rows if r.event_date is not None], clock
-
-    def write_batch(self, batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        gold, part = self.store.layers.gold, f"b{batch_id:012d}"
-        open_days, clock = self._previous_state(batch_id)
-        timed = (batch.select(parse_utc_timestamp("event_time").alias("t"))
-                 .where(F.col("t").isNotNull() & (F.col("t") <= utc_literal(self.as_of)))
-                 .select(utc_date("t").alias("event_date"), F.unix_micros("t").alias("micros")))
-        if clock is not None:
-            watermark = clock - self.delay_micros
-            day_end = (F.unix_date("event_date").cast("bigint") + 1) * F.lit(86_400_000_000)
-            kept = timed.where(day_end > F.lit(watermark))
-        else:
-            kept = timed
-        summary = timed.agg(F.max("micros")).first()[0]
-        new_clock = max(c for c in (clock, summary) if c is not None) if (clock or summary) else None
-        counts = kept.groupBy("event_date").agg(F.count(F.lit(1)).alias("events"))
-        previous = spark.createDataFrame(open_days, "event_date date, events long")
-        totals = counts.unionByName(previous).groupBy("event_date").agg(F.sum("events").alias("events"))
-        updated = totals.join(counts.select("event_date"), "event_date", "left_semi")
-        self.store.append_run(updated.withColumn("batch_id", F.lit(batch_id)), gold, DAILY_UPDATES, part)
-        still_open = totals
-        if new_clock is not None:
-            close_at = new_clock - self.delay_micros
-            day_end = (F.unix_date("event_date").cast("bigint") + 1) * F.lit(86_400_000_000)
-            still_open = totals.where(day_end > F.lit(close_at))
-        state = (still_open.select("event_date", "events", F.lit(None).cast("bigint").alias("max_micros"))
-                 .unionByName(spark.createDataFrame([(None, None, new_clock)],
-                                                    "event_date date, events long, max_micros long")))
-        self.store.append_run(state.withColumn("batch_id", F.lit(batch_id)), gold, self.STATE, part)
-
-    def start(self, stream: DataFrame, checkpoint: str) -> StreamingQuery:
-        return (stream.select("event_time").writeStream.queryName("daily_event_counts")
-                .option("checkpointLocation", checkpoint).trigger(availableNow=True)
-                .foreachBatch(self.write_batch).start())
+def start_daily_counts(store: TableStore, stream: DataFrame, checkpoint: str, as_of: datetime, delay: str = "7 days") -> StreamingQuery:
+    """Count raw events per UTC day as they stream in, with an event-time watermark that closes days.
+
+    The watermark is the latest event time of all earlier micro-batches minus ``delay``. Rows whose day ended by then are
+    dropped, and closed days leave the state. Rows with an unreadable time or one after ``as_of`` are ignored. Each
+    micro-batch stores the days it changed, keyed by its id, so that a replayed one changes nothing.
+    """
+    def keep(changed: DataFrame, batch_id: int) -> None:
+        store.append_run(changed.withColumn("batch_id", F.lit(batch_id).cast("long")), store.layers.gold, DAILY_UPDATES, f"b{batch_id:012d}")
+
+    timed = stream.select(parse_utc_timestamp("event_time").alias("t")).where(F.col("t") <= utc_literal(as_of))
+    daily = timed.withWatermark("t", delay).groupBy(F.window("t", "1 day").alias("day")).agg(F.count(F.lit(1)).alias("events"))
+    writer = (daily.select(utc_date("day.start").alias("event_date"), "events").writeStream
+              .queryName("daily_event_counts").outputMode("update")
+              .option("checkpointLocation", checkpoint).trigger(availableNow=True).foreachBatch(keep))
+    conf = stream.sparkSession.conf
+    before = conf.get(_ONE_STATEFUL_STEP)
+    conf.set(_ONE_STATEFUL_STEP, "false")
+    try:
+        return writer.start()  # the query keeps the settings it was started with
+    finally:
+        conf.set(_ONE_STATEFUL_STEP, before)
 
 
 def daily_counts_from_updates(store: TableStore) -> DataFrame:

@@ -7,8 +7,8 @@ the same DataFrame rules as a batch run, plus one piece of state:
   survives (grouped ``min`` combined map-side, so a hot key is reduced before any shuffle);
 * ``duplicate`` across batches: a batch survivor whose key is already in the feed's *seen-keys*
   table was preceded by an earlier file, so it is a duplicate too. The seen-keys table is
-  partitioned by the UTC month of the key's time column, so a batch reads only the months it
-  touches (dynamic partition pruning), and state grows with the keys, not with the batches;
+  partitioned by the UTC month of the key's time column, and a batch reads only the months it
+  touches. State grows with the keys, not with the batches;
 * ``future`` and ``orphan`` row by row against the static parent keys.
 
 Rejects are appended to the quarantine, clean rows to the silver table, new keys to the seen-keys
@@ -63,11 +63,13 @@ class StreamingSilver:
     def _month(self):
         return month_start(utc_date(self.feed.time_column))
 
-    def _seen_before(self, batch_id: int) -> DataFrame | None:
+    def _seen_before(self, batch: DataFrame, batch_id: int) -> DataFrame | None:
+        """Keys of earlier batches in the months of this batch, which are few and so named in the filter."""
         if not self.store.exists(self.store.layers.silver, self.seen_table):
             return None
+        months = [r.month for r in batch.select(self._month().alias("month")).distinct().collect() if r.month]
         return (self.store.read(self.store.layers.silver, self.seen_table)
-                .where(F.col("run_part") < F.lit(_part(batch_id)))
+                .where((F.col("run_part") < F.lit(_part(batch_id))) & F.col(KEY_MONTH).isin(months))
                 .select(KEY_MONTH, *self.feed.unique_key).withColumn(_SEEN, F.lit(True)))
 
     def tag_batch(self, batch: DataFrame, batch_id: int) -> DataFrame:
@@ -76,7 +78,7 @@ class StreamingSilver:
         std = feed.conform.apply(batch)
         row_id = ROW_ID if ROW_ID in std.columns else None
         tagged = tag(std, [NotNull(feed.required), Unique(keys, row_id=row_id)])
-        seen = self._seen_before(batch_id)
+        seen = self._seen_before(std, batch_id)
         if seen is not None:
             first = tagged.where(F.col(DQ_RULE).isNull()).withColumn(KEY_MONTH, self._month())
             repeated = first.join(seen, [KEY_MONTH, *keys], "left_semi").select(*keys).withColumn(_SEEN, F.lit(True))

@@ -14,6 +14,7 @@ from refinery.plans.context import RunContext
 from refinery.plans.feeds import EVENTS
 from refinery.plans.silver import tag_feed
 from refinery.sources.tables import TableStore
+from refinery.streaming.counts import daily_counts_from_updates, start_daily_counts
 from refinery.streaming.silver_stream import StreamingSilver, read_appended
 
 AS_OF = datetime(2024, 6, 1, tzinfo=timezone.utc)
@@ -69,3 +70,37 @@ def test_stream_equals_batch_and_restart_adds_nothing(spark):
     want = Counter((tuple(r[c] for c in cols), r[DQ_RULE]) for r in batch.where(f"{DQ_RULE} IS NOT NULL").collect())
     got = Counter((tuple(r[c] for c in cols), r[DQ_RULE]) for r in streamed_rejects.collect())
     assert got == want
+
+
+def test_a_batch_reads_seen_keys_of_its_months_only(spark):
+    root = tempfile.mkdtemp(prefix="refinery-stream-")
+    store = TableStore(spark, os.path.join(root, "tables"))
+    headers = spark.createDataFrame([("B1",)], "batch_id string")
+    job = StreamingSilver(store, EVENTS, headers, RunContext(AS_OF, "s1"))
+
+    def batch(*days):
+        return spark.createDataFrame([("B1", "OOS", f"{day} 08:00:00", "1", "f", T0) for day in days], SCHEMA)
+
+    job.write_batch(batch("2024-01-05", "2024-02-05", "2024-03-05"), 0)
+    tagged = job.tag_batch(batch("2024-02-05", "2024-02-06"), 1)
+    assert sorted(r[DQ_RULE] or "clean" for r in tagged.collect()) == ["clean", "duplicate"]
+    plan = tagged._jdf.queryExecution().executedPlan().toString()
+    assert "(key_month" in plan.split("PartitionFilters:")[1].split("PushedFilters")[0]
+    # Another process with another run id replays the batch: its rejects stay single.
+    job.write_batch(batch("2024-02-05"), 1)
+    StreamingSilver(TableStore(spark, store.root), EVENTS, headers, RunContext(AS_OF, "s2")).write_batch(batch("2024-02-05"), 1)
+    assert store.read("silver", EVENTS.quarantine_table).count() == 1
+
+
+def test_closed_days_drop_late_rows_and_leave_the_state(spark):
+    root = tempfile.mkdtemp(prefix="refinery-daily-")
+    # Made-up deliveries, one file each: 3 January closes when 20 January has been seen.
+    for k, days in enumerate([["03", "03"], ["20"], ["03", "13", "19"], ["20", "xx"]]):
+        rows = spark.createDataFrame([(f"2024-01-{day} 10:00:00",) for day in days], "event_time string").coalesce(1)
+        rows.write.mode("append").parquet(os.path.join(root, "in"))
+        stream = spark.readStream.schema("event_time string").parquet(os.path.join(root, "in"))
+        query = start_daily_counts(TableStore(spark, os.path.join(root, "t")), stream, os.path.join(root, "state"), AS_OF)
+        query.awaitTermination()
+    found = daily_counts_from_updates(TableStore(spark, os.path.join(root, "t"))).collect()
+    assert {r.event_date.day: r.events for r in found} == {3: 2, 13: 1, 19: 1, 20: 2}
+    assert query.lastProgress["stateOperators"][0]["numRowsTotal"] == 3
