@@ -1,8 +1,8 @@
 """Near-duplicate groups: banded MinHash candidates, Bayesian pruning, exact confirmation.
 
 Texts with equal shingle sets are one node, so copies cost one row however many there are. Within a
-bucket, nodes are first compared with one pivot each; only pairs of nodes that are still in different
-groups are then compared with each other, so a large group of near copies never becomes all its pairs.
+bucket, nodes are first compared with one pivot each. Nodes that are still in different groups are then compared with each
+other in blocks inside tasks, which put out links only, so a large group of near copies never becomes all its pairs.
 """
 
 from __future__ import annotations
@@ -23,6 +23,8 @@ from refinery.llm.words import shingle_hashes, stored, word_hashes
 _BAND_ROWS = 5
 _BANDS = 36
 _BATCH = 36
+#: Nodes of a bucket that are compared with each other at a time.
+_BLOCK_NODES = 512
 
 
 @cache
@@ -157,6 +159,81 @@ def components(edges: DataFrame) -> DataFrame:
         current = stored(step.where("a <> b").distinct())
 
 
+def _mixed_buckets(buckets: DataFrame, found: DataFrame) -> DataFrame:
+    """Rows (bucket, node, root) of the buckets whose nodes are in different groups."""
+    labelled = buckets.join(found, "node", "left").select("bucket", "node", F.coalesce("root", "node").alias("root"))
+    mixed = labelled.groupBy("bucket").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low <> high")
+    return labelled.join(mixed.select("bucket"), "bucket")
+
+
+def linked_pairs(signatures: np.ndarray, sets: list[np.ndarray], comparable: np.ndarray, similarity: float, bounds: dict[int, int]) -> tuple[np.ndarray, np.ndarray]:
+    """Positions of the comparable pairs whose sets reach the similarity.
+
+    Batch by batch of hashes, pairs that can't reach it any more are dropped. For the others the shared shingles are counted.
+    """
+    matches, alive = np.zeros(comparable.shape, dtype=np.uint8), comparable
+    for compared, least in bounds.items():
+        for column in signatures[:, compared - _BATCH : compared].T:
+            matches += column[:, None] == column
+        alive = alive & (matches >= least)
+        if not alive.any():
+            break
+    left, right = np.nonzero(alive)
+    if not len(left):
+        return left, right
+    sizes = np.array(list(map(len, sets)))
+    codes, _ = pd.factorize(np.concatenate(sets))
+    common = np.bincount(codes) > 1
+    place, rows = np.cumsum(common) - 1, np.repeat(np.arange(len(sets)), sizes)
+    inside = common[codes]
+    holds = np.zeros((len(sets), max(int(common.sum()), 1)), dtype=np.float32)
+    holds[rows[inside], place[codes[inside]]] = 1
+    shared = (holds @ holds.T)[left, right].astype(np.int64)
+    near = 100 * shared >= round(100 * similarity) * (sizes[left] + sizes[right] - shared)
+    return left[near], right[near]
+
+
+def _links_across(open_rows: DataFrame, nodes: DataFrame, sets: DataFrame, similarity: float, miss: float) -> DataFrame:
+    """The similar pairs (a, b) of nodes that share a bucket but no group yet.
+
+    Pairs are compared inside tasks, and only links leave them. A bucket with many nodes is dealt to blocks, and every two
+    blocks meet in a task of their own.
+    """
+    bounds = least_matches(similarity, miss)
+    sized = open_rows.groupBy("bucket").agg(F.ceil(F.count("*") / _BLOCK_NODES).alias("blocks"))
+    dealt = open_rows.join(sized, "bucket").withColumn("block", F.pmod(F.xxhash64("node"), "blocks"))
+    met = dealt.withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)))
+    keys = ["bucket", "low", "high"]
+    met = met.select("bucket", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"), "block", "node", "root")
+    rows = met.join(nodes.select("node", "signature"), "node").join(sets, "node").select(*keys, "block", "node", "root", "signature", "shingles")
+
+    def links(group: list[tuple]) -> list[tuple[str, str]]:
+        low, high = group[0][1:3]
+        blocks, names = np.array([row[3] for row in group]), [row[4] for row in group]
+        roots, _ = pd.factorize(np.array([row[5] for row in group], dtype=object))
+        comparable = np.triu(roots[:, None] != roots)
+        if low != high:
+            comparable &= blocks[:, None] != blocks
+        signatures = np.frombuffer(b"".join(row[6] for row in group), dtype=np.uint32).reshape(len(group), -1)
+        shingles = [np.frombuffer(row[7], dtype=np.uint64) for row in group]
+        return [(names[a], names[b]) for a, b in zip(*linked_pairs(signatures, shingles, comparable, similarity, bounds), strict=True)]
+
+    def compare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        group: list[tuple] = []
+        for batch in batches:
+            found = []
+            for row in batch.itertuples(index=False, name=None):
+                if group and row[:3] != group[0][:3]:
+                    found += links(group)
+                    group = []
+                group.append(row)
+            yield pd.DataFrame(found, columns=["a", "b"], dtype=object)
+        if group:
+            yield pd.DataFrame(links(group), columns=["a", "b"], dtype=object)
+
+    return rows.repartition(*keys).sortWithinPartitions(*keys).mapInPandas(compare, "a string, b string").distinct()
+
+
 def near_duplicates(
     docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", words: int = 5, similarity: float = 0.8, miss: float = 1e-6
 ) -> DataFrame:
@@ -186,20 +263,13 @@ def near_duplicates(
     pivots = buckets.groupBy("bucket").agg(F.min("node").alias("a"))
     links = buckets.join(pivots, "bucket").select("a", F.col("node").alias("b")).where("a <> b").distinct()
     found = components(_similar(links, nodes, sets, similarity, miss))
-    for last in (False, True):
-        labelled = buckets.join(found, "node", "left").withColumn("root", F.coalesce("root", "node"))
-        mixed = labelled.groupBy("bucket").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low <> high")
-        open_rows = labelled.select("bucket", "node", "root").join(mixed, "bucket")
-        if last:
-            left = open_rows.select("bucket", F.col("node").alias("a"), F.col("root").alias("root_a"))
-            right = open_rows.select("bucket", F.col("node").alias("b"), F.col("root").alias("root_b"))
-            links = left.join(right, "bucket").where("root_a < root_b").select("a", "b").distinct()
-        else:
-            pivots = open_rows.groupBy("bucket").agg(F.max(F.struct("root", "node")).alias("top"))
-            links = open_rows.join(pivots, "bucket").where("root <> top.root").select(F.col("top.node").alias("a"), F.col("node").alias("b"))
-            links = links.distinct()
-        more = _similar(links, nodes, sets, similarity, miss)
-        found = components(found.select(F.col("node").alias("a"), F.col("root").alias("b")).union(more))
+    open_rows = _mixed_buckets(buckets, found)
+    tops = open_rows.groupBy("bucket").agg(F.max(F.struct("root", "node")).alias("top"))
+    links = open_rows.join(tops, "bucket").where("root <> top.root").select(F.col("top.node").alias("a"), F.col("node").alias("b")).distinct()
+    more = _similar(links, nodes, sets, similarity, miss)
+    found = components(found.select(F.col("node").alias("a"), F.col("root").alias("b")).union(more))
+    more = _links_across(_mixed_buckets(buckets, found), nodes, sets, similarity, miss)
+    found = components(found.select(F.col("node").alias("a"), F.col("root").alias("b")).union(more))
 
     rooted = nodes.select("node", "first_id").join(found, "node", "left").withColumn("root", F.coalesce("root", "node"))
     smallest = rooted.groupBy("root").agg(F.min("first_id").alias("component_id"))
