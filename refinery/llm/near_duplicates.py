@@ -24,7 +24,9 @@ _BAND_ROWS = 5
 _BANDS = 36
 _BATCH = 36
 #: Nodes of a bucket that are compared with each other at a time.
-_BLOCK_NODES = 512
+_BLOCK_NODES = 2048
+#: Shingles counted at a time, which bounds the table of who holds which.
+_COUNTED = 4096
 
 
 @cache
@@ -185,10 +187,13 @@ def linked_pairs(signatures: np.ndarray, sets: list[np.ndarray], comparable: np.
     codes, _ = pd.factorize(np.concatenate(sets))
     common = np.bincount(codes) > 1
     place, rows = np.cumsum(common) - 1, np.repeat(np.arange(len(sets)), sizes)
-    inside = common[codes]
-    holds = np.zeros((len(sets), max(int(common.sum()), 1)), dtype=np.float32)
-    holds[rows[inside], place[codes[inside]]] = 1
-    shared = (holds @ holds.T)[left, right].astype(np.int64)
+    rows, place = rows[common[codes]], place[codes[common[codes]]]
+    shared = np.zeros(len(left), dtype=np.int64)
+    for start in range(0, int(common.sum()), _COUNTED):
+        part = (place >= start) & (place < start + _COUNTED)
+        holds = np.zeros((len(sets), _COUNTED), dtype=np.float32)
+        holds[rows[part], place[part] - start] = 1
+        shared += (holds @ holds.T)[left, right].astype(np.int64)
     near = 100 * shared >= round(100 * similarity) * (sizes[left] + sizes[right] - shared)
     return left[near], right[near]
 
