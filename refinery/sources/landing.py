@@ -38,7 +38,7 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from refinery.functions.parsing import PLAIN_DECIMAL_PATTERN, parse_plain_double, parse_utc_timestamp
-from refinery.sources.tables import TableStore
+from refinery.sources.tables import RUN_PARTITION, TableStore, work_root
 
 RESCUED = "_rescued_data"
 LINEAGE = ("source_file", "ingest_ts")
@@ -121,6 +121,8 @@ def file_headers(spark: SparkSession, paths: Sequence[str]) -> dict[str, tuple[s
     cannot open, the first blocks are read as text with Spark instead.
     """
     paths = list(paths)
+    if not paths:
+        return {}
     listed = spark.createDataFrame([(p,) for p in paths], "path string")
     slots = max(1, min(len(paths), spark.sparkContext.defaultParallelism))
     found = {r.path: r.header for r in listed.repartition(slots)
@@ -326,6 +328,32 @@ class LandingIngestion:
          .write.mode("overwrite").json(f"{self.state_root}/refused/{feed.table}/{batch_id:012d}"))
         self._just_refused[feed.table] += files
 
+    def _withdrawn(self, feed: LandingFeed) -> set[str]:
+        try:
+            return {r.path for r in self.spark.read.schema("path string").json(f"{self.state_root}/withdrawn/{feed.table}").collect()}
+        except AnalysisException:
+            return set()
+
+    def withdraw(self, feed: LandingFeed, files: Sequence[str]) -> None:
+        """Take wrongly delivered files back: their rows leave bronze, and no later run loads them.
+
+        ``files`` are full paths as in ``source_file``; the files themselves may stay in the landing folder. Repeating
+        the silver and gold jobs afterwards makes every table read as if the files had never come. Only the
+        micro-batches that hold such rows are written anew.
+        """
+        files = list(files)
+        (self.spark.createDataFrame([(path,) for path in files], "path string").coalesce(1)
+         .write.mode("append").json(f"{self.state_root}/withdrawn/{feed.table}"))
+        layer = self.store.layers.bronze
+        if not self.store.exists(layer, feed.table):
+            return
+        rows, gone = self.store.read(layer, feed.table), F.col("source_file").isin(files)
+        work_root(self.spark)
+        for part in [r[0] for r in rows.where(gone).select(RUN_PARTITION).distinct().collect()]:
+            # A table can't be overwritten while it is read, so the rows that stay are kept aside first.
+            kept = rows.where((F.col(RUN_PARTITION) == part) & ~gone).drop(RUN_PARTITION).checkpoint()
+            self.store.append_run(kept, layer, feed.table, part)
+
     def load_batch(self, feed: LandingFeed, modified: dict[str, int], batch_id: int) -> None:
         """Read one micro-batch of files and store it as that batch's bronze partition.
 
@@ -333,7 +361,8 @@ class LandingIngestion:
         """
         loaded_at = time.time_ns() // 1000
         saved = self.schemas.load(feed.table)
-        headers = file_headers(self.spark, list(modified))
+        withdrawn = {path.removeprefix("file:").lstrip("/") for path in self._withdrawn(feed)}
+        headers = file_headers(self.spark, [path for path in modified if path.removeprefix("file:").lstrip("/") not in withdrawn])
         refused = {path: names for path, names in headers.items() if feed.unfit(names, saved)}
         if refused:
             self._refuse(feed, refused, batch_id)

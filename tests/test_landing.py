@@ -213,3 +213,20 @@ def test_types_are_inferred_from_subfolders_too(spark):
     write(os.path.join(landing, "mes"), "f_1.csv", "n\n1.5\n")
     schema, _ = infer_feed_schema(spark, landing, LandingFeed("f_raw", "f_*"), SchemaStore(spark, os.path.join(os.path.dirname(landing), "state")))
     assert schema["n"].dataType == T.DoubleType()
+
+
+def test_withdrawn_files_leave_bronze_and_are_never_loaded(spark):
+    landing, store, job = setup(spark)
+    feed = LandingFeed("t_raw", "t_*")
+    for k in range(3):
+        write(landing, f"t_{k}.csv", f"id\n{k}\n")
+    job.run([feed])
+    loaded = {r.id: r.source_file for r in store.read("bronze", "t_raw").collect()}
+    job.withdraw(feed, [loaded["1"], loaded["0"].replace("t_0", "t_9")])
+    assert rows(store, "t_raw", "id") == [("0",), ("2",)]
+    write(landing, "t_9.csv", "id\n9\n")  # withdrawn before it was loaded
+    write(landing, "t_5.csv", "id\n5\n")
+    LandingIngestion(spark, store, landing, job.state_root).run([feed])
+    assert rows(store, "t_raw", "id") == [("0",), ("2",), ("5",)]
+    job.withdraw(feed, [loaded["0"], loaded["2"]])
+    assert rows(store, "t_raw", "id") == [("5",)]
