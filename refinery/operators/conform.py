@@ -43,8 +43,8 @@ def _to_timestamp(df: DataFrame, name: str) -> Column:
     if isinstance(dtype, T.TimestampType):
         return F.col(name)
     if isinstance(dtype, (T.TimestampNTZType, T.DateType)):
-        # already typed values are read as UTC wall-clock values
-        return F.to_utc_timestamp(F.col(name).cast("timestamp_ntz").cast("string"), "UTC")
+        # wall-clock values are read as UTC; naming the zone keeps the session's own out of it
+        return F.concat(F.col(name).cast("timestamp_ntz").cast("string"), F.lit("Z")).cast("timestamp")
     return parse_utc_timestamp(name)
 
 

@@ -10,6 +10,7 @@ from datetime import datetime, timedelta, timezone
 import pytest
 from pyspark.sql import functions as F
 
+from refinery.operators.conform import standardize
 from refinery.operators.history import versions
 from refinery.plans import changes, gold
 from refinery.plans.context import RunContext
@@ -76,3 +77,14 @@ def test_a_failed_refresh_leaves_all_parts_readable(spark):
     table.refresh(rows.where("id = 3").withColumn("id", F.lit(30).cast("long")), F.col("part"), ["0", "1"], "r3", START, 3)
     assert sorted(r.id for r in table.read().collect()) == [2, 5, 30]
     assert table.last_refresh().loaded_until == 3 and os.path.isdir(table.root)
+
+
+def test_wall_clock_times_are_utc_in_any_session_zone(spark):
+    before = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        typed = spark.sql("SELECT TIMESTAMP_NTZ '2024-03-10 02:30:00.5' AS t, DATE '2024-03-10' AS d, '2024-03-10 02:30:00.5' AS text")
+        times = standardize(typed, timestamps=("t", "d", "text"))
+        assert tuple(times.select(*[F.unix_micros(c) for c in times.columns]).first()) == (1710037800500000, 1710028800000000, 1710037800500000)
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
