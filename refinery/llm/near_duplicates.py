@@ -162,8 +162,8 @@ def components(edges: DataFrame) -> DataFrame:
 
 
 def _mixed_buckets(buckets: DataFrame, found: DataFrame) -> DataFrame:
-    """Rows (bucket, node, root) of the buckets whose nodes are in different groups."""
-    labelled = buckets.join(found, "node", "left").select("bucket", "node", F.coalesce("root", "node").alias("root"))
+    """Rows (bucket, node, met, root) of the buckets whose nodes are in different groups."""
+    labelled = buckets.join(found, "node", "left").select("bucket", "node", "met", F.coalesce("root", "node").alias("root"))
     mixed = labelled.groupBy("bucket").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low <> high")
     return labelled.join(mixed.select("bucket"), "bucket")
 
@@ -201,10 +201,13 @@ def linked_pairs(signatures: np.ndarray, sets: list[np.ndarray], comparable: np.
 def _links_across(open_rows: DataFrame, nodes: DataFrame, sets: DataFrame, similarity: float, miss: float) -> DataFrame:
     """The similar pairs (a, b) of nodes that share a bucket but no group yet.
 
-    Pairs are compared inside tasks, and only links leave them. A bucket with many nodes is dealt to blocks, and every two
-    blocks meet in a task of their own.
+    Pairs are compared inside tasks, and only links leave them. Buckets with the same most central node are joined to one,
+    as they hold much the same nodes. A bucket with many nodes is dealt to blocks, and every two blocks meet in a task of
+    their own.
     """
     bounds = least_matches(similarity, miss)
+    firsts = open_rows.groupBy("bucket").agg(F.max(F.struct("met", "node")).alias("first"))
+    open_rows = open_rows.join(firsts, "bucket").select(F.col("first.node").alias("bucket"), "node", "root").distinct()
     sized = open_rows.groupBy("bucket").agg(F.ceil(F.count("*") / _BLOCK_NODES).alias("blocks"))
     dealt = open_rows.join(sized, "bucket").withColumn("block", F.pmod(F.xxhash64("node"), "blocks"))
     met = dealt.withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)))
@@ -260,16 +263,21 @@ def near_duplicates(
     )
     spread = nodes.select("node", F.explode(bands).alias("bucket"))
     # Nodes differ, so a bucket with two rows has a candidate pair; most have one row and go first.
-    shared = spread.groupBy("bucket").count().where("count > 1").select("bucket")
+    shared = spread.groupBy("bucket").agg(F.count("*").alias("size")).where("size > 1")
     buckets = stored(spread.join(shared, "bucket"))
+    # The text that others were made from shares more and larger buckets than they do, so it links most of them at once.
+    central = buckets.groupBy("node").agg(F.sum("size").alias("met"))
+    buckets = stored(buckets.join(central, "node").select("bucket", "node", "met"))
     candidates = nodes.join(buckets.select("node").distinct(), "node", "left_semi")
     sets = stored(_whole_sets(texts, candidates, words))
 
-    pivots = buckets.groupBy("bucket").agg(F.min("node").alias("a"))
-    links = buckets.join(pivots, "bucket").select("a", F.col("node").alias("b")).where("a <> b").distinct()
+    pivots = buckets.groupBy("bucket").agg(F.max(F.struct("met", "node")).alias("pivot"))
+    links = buckets.join(pivots, "bucket").select(F.col("pivot.node").alias("a"), F.col("node").alias("b")).where("a <> b").distinct()
     found = components(_similar(links, nodes, sets, similarity, miss))
     open_rows = _mixed_buckets(buckets, found)
-    tops = open_rows.groupBy("bucket").agg(F.max(F.struct("root", "node")).alias("top"))
+    firsts = open_rows.groupBy("bucket").agg(F.max(F.struct("met", "node", "root")).alias("first"))
+    apart = open_rows.join(firsts, "bucket").where("root <> first.root")
+    tops = apart.groupBy("bucket").agg(F.max(F.struct("met", "node", "root")).alias("top"))
     links = open_rows.join(tops, "bucket").where("root <> top.root").select(F.col("top.node").alias("a"), F.col("node").alias("b")).distinct()
     more = _similar(links, nodes, sets, similarity, miss)
     found = components(found.select(F.col("node").alias("a"), F.col("root").alias("b")).union(more))
