@@ -104,3 +104,15 @@ def test_closed_days_drop_late_rows_and_leave_the_state(spark):
     found = daily_counts_from_updates(TableStore(spark, os.path.join(root, "t"))).collect()
     assert {r.event_date.day: r.events for r in found} == {3: 2, 13: 1, 19: 1, 20: 2}
     assert query.lastProgress["stateOperators"][0]["numRowsTotal"] == 3
+
+
+def test_each_step_of_one_micro_batch_has_its_own_watermark(spark):
+    root = tempfile.mkdtemp(prefix="refinery-daily-")
+    # Made-up deliveries, three files to a micro-batch: the second file closes 3 January, the fourth closes 13 January.
+    for batch in ([("a", "03"), ("a", "03"), ("b", "20"), ("c", "03"), ("c", "13"), ("c", "xx")], [("d", "13"), ("d", "28"), ("e", "13"), ("f", "22")]):
+        rows = spark.createDataFrame([(name, f"2024-01-{day} 10:00:00") for name, day in batch], "file string, event_time string").coalesce(1)
+        rows.write.mode("append").parquet(os.path.join(root, "in"))
+        stream = spark.readStream.schema("file string, event_time string").parquet(os.path.join(root, "in"))
+        start_daily_counts(TableStore(spark, os.path.join(root, "t")), stream, os.path.join(root, "state"), AS_OF, step="file").awaitTermination()
+    found = daily_counts_from_updates(TableStore(spark, os.path.join(root, "t"))).collect()
+    assert {r.event_date.day: r.events for r in found} == {3: 2, 13: 2, 20: 1, 22: 1, 28: 1}
