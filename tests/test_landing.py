@@ -230,3 +230,20 @@ def test_withdrawn_files_leave_bronze_and_are_never_loaded(spark):
     assert rows(store, "t_raw", "id") == [("0",), ("2",), ("5",)]
     job.withdraw(feed, [loaded["0"], loaded["2"]])
     assert rows(store, "t_raw", "id") == [("5",)]
+
+
+def test_ingestion_lists_files_in_few_tasks(spark, tmp_path):
+    name, seen = "spark.sql.sources.parallelPartitionDiscovery.parallelism", []
+
+    class Watched(LandingIngestion):
+        def load_batch(self, feed, modified, batch_id):
+            seen.append(int(self.spark.conf.get(name)))
+            super().load_batch(feed, modified, batch_id)
+
+    (tmp_path / "in").mkdir()
+    (tmp_path / "in" / "a.csv").write_text("x\n1\n")
+    before = spark.conf.get(name)
+    store = TableStore(spark, str(tmp_path / "tables"))
+    Watched(spark, store, str(tmp_path / "in"), str(tmp_path / "state")).run([LandingFeed("listed", "a*")])
+    assert seen == [4 * spark.sparkContext.defaultParallelism] and spark.conf.get(name) == before
+    assert [r.x for r in store.read("bronze", "listed").collect()] == ["1"]
