@@ -101,13 +101,14 @@ class Unique(Rule):
     def mark(self, df, tag_col):
         rid = self.row_id or ROW_ID
         key_alias = [f"{_PREFIX}k{i}" for i in range(len(self.keys))]
-        first = f"{_PREFIX}first"
+        first, rows = f"{_PREFIX}first", f"{_PREFIX}rows"
         order = F.struct(*[F.col(c).alias(f"o{i}") for i, c in enumerate(self.order_by)],
                          F.col(rid).alias("rid"))
         survivors = (
             df.where(F.col(tag_col).isNull())
             .groupBy(*[F.col(k).alias(a) for k, a in zip(self.keys, key_alias)])
-            .agg(F.min(order).alias(first))
+            .agg(F.min(order).alias(first), F.count(F.lit(1)).alias(rows))
+            .where(F.col(rows) > 1).drop(rows)  # a row alone with its key needs no comparison
         )
         if self.keys_checked:
             # judged rows have non-NULL keys, so a plain equi-join finds their survivor
@@ -116,7 +117,7 @@ class Unique(Rule):
             cond = [F.col(k).eqNullSafe(F.col(a)) for k, a in zip(self.keys, key_alias)]
         cond = reduce(lambda a, b: a & b, cond)
         joined = df.join(survivors, cond, "left")
-        fails = F.col(first).isNull() | ~order.eqNullSafe(F.col(first))
+        fails = F.col(first).isNotNull() & ~order.eqNullSafe(F.col(first))
         return joined.withColumn(tag_col, self._tag(tag_col, fails)).drop(*key_alias, first)
 
 
