@@ -104,8 +104,11 @@ def duplicate_event_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
                         parse_plain_double("event_value").alias("event_value"), "source_file")
     keys = EVENTS.unique_key
     complete = events.where(F.col("batch_id").isNotNull() & F.col("event_type").isNotNull()
-                            & F.col("event_time").isNotNull())
-    return (complete.groupBy(*keys)
+                            & F.col("event_time").isNotNull()).withColumn("key_hash", F.xxhash64(*keys))
+    # Nearly all keys are single. Counting them by a short hash first keeps them out of the distinct counts, whose
+    # tables would hold every row three times. Keys that only share a hash are dropped by their own row count.
+    repeated = complete.groupBy("key_hash").agg(_count().alias("n")).where(F.col("n") > 1).select("key_hash")
+    return (complete.join(repeated, "key_hash", "left_semi").groupBy(*keys)
             .agg(_count().alias("n_rows"), F.countDistinct("source_file").alias("n_files"),
                  F.countDistinct("event_value").alias("n_values"))
             .where(F.col("n_rows") > 1)

@@ -44,3 +44,13 @@ def test_restatement_only_grows(spark):
 def test_reject_summary_balances(spark):
     for r in R.reject_summary(spark, data_dir("odd")).groupBy("feed", "input_rows", "clean_rows").sum("rejected").collect():
         assert r.input_rows == r.clean_rows + r["sum(rejected)"]
+
+
+def test_distinct_counts_see_rows_of_repeated_keys_only(spark, tmp_path):
+    rows = [(f"B{i % 100}", "OOS", "2024-01-01 08:00:00", str(i), f"f{i}") for i in range(103)] + [(None, "OOS", "2024-01-01 08:00:00", "1", "f")] * 2
+    names = "batch_id string, event_type string, event_time string, event_value string, source_file string"
+    spark.createDataFrame(rows, names).write.parquet(str(tmp_path / "fact_events_src_raw.parquet"))
+    found = R.duplicate_event_keys(spark, str(tmp_path))
+    assert sorted((r.batch_id, r.n_rows, r.n_files, r.n_values, r.conflicting) for r in found.collect()) == [(f"B{i}", 2, 2, 2, True) for i in range(3)]
+    plan = found._jdf.queryExecution().optimizedPlan().toString()
+    assert -1 < plan.index("Expand") < plan.index("Join LeftSemi")  # inputs stand below what reads them
