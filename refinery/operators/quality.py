@@ -82,7 +82,8 @@ class Unique(Rule):
     ``ingest_ts`` then smallest ``source_file``), ties broken by a row id. Only the key is compared;
     NULL key values form one key value. ``row_id`` names a deterministic column that, together with
     the ``order_by`` columns, identifies a row (a position within its file, for example); when
-    omitted, :func:`tag` adds a unique one to the input before any shuffle.
+    omitted, :func:`tag` adds a unique one to the input before any shuffle. ``taken`` may hold keys whose surviving
+    row came before this input: all rows with such a key fail.
     """
 
     keys: Sequence[str]
@@ -90,6 +91,7 @@ class Unique(Rule):
     name: str = "duplicate"
     row_id: str | None = None
     keys_checked: bool = False  # set by ``tag`` when an earlier NotNull already rejects NULL keys
+    taken: DataFrame | None = field(default=None, compare=False, repr=False)
 
     def __post_init__(self):
         if not self.keys:
@@ -101,15 +103,23 @@ class Unique(Rule):
     def mark(self, df, tag_col):
         rid = self.row_id or ROW_ID
         key_alias = [f"{_PREFIX}k{i}" for i in range(len(self.keys))]
-        first, rows = f"{_PREFIX}first", f"{_PREFIX}rows"
+        first, rows, taken = f"{_PREFIX}first", f"{_PREFIX}rows", f"{_PREFIX}taken"
+        aliased = [F.col(k).alias(a) for k, a in zip(self.keys, key_alias)]
         order = F.struct(*[F.col(c).alias(f"o{i}") for i, c in enumerate(self.order_by)],
                          F.col(rid).alias("rid"))
-        survivors = (
-            df.where(F.col(tag_col).isNull())
-            .groupBy(*[F.col(k).alias(a) for k, a in zip(self.keys, key_alias)])
-            .agg(F.min(order).alias(first), F.count(F.lit(1)).alias(rows))
-            .where(F.col(rows) > 1).drop(rows)  # a row alone with its key needs no comparison
-        )
+        survivors = (df.where(F.col(tag_col).isNull()).groupBy(*aliased)
+                     .agg(F.min(order).alias(first), F.count(F.lit(1)).alias(rows)))
+        if self.taken is None:
+            survivors = survivors.withColumn(taken, F.lit(False))
+        else:
+            # joined to one row per key, which is dealt out by key already, and not to the rows themselves
+            before = self.taken.select(*[F.col(k).alias(f"{a}t") for k, a in zip(self.keys, key_alias)]).distinct()
+            same = reduce(lambda a, b: a & b, [F.col(a).eqNullSafe(F.col(f"{a}t")) if not self.keys_checked
+                                               else F.col(a) == F.col(f"{a}t") for a in key_alias])
+            survivors = (survivors.join(before.withColumn(taken, F.lit(True)), same, "left")
+                         .select(*key_alias, first, rows, F.coalesce(taken, F.lit(False)).alias(taken)))
+        # a row alone with its key needs no comparison
+        survivors = survivors.where((F.col(rows) > 1) | F.col(taken)).drop(rows)
         if self.keys_checked:
             # judged rows have non-NULL keys, so a plain equi-join finds their survivor
             cond = [F.col(k) == F.col(a) for k, a in zip(self.keys, key_alias)]
@@ -117,8 +127,8 @@ class Unique(Rule):
             cond = [F.col(k).eqNullSafe(F.col(a)) for k, a in zip(self.keys, key_alias)]
         cond = reduce(lambda a, b: a & b, cond)
         joined = df.join(survivors, cond, "left")
-        fails = F.col(first).isNotNull() & ~order.eqNullSafe(F.col(first))
-        return joined.withColumn(tag_col, self._tag(tag_col, fails)).drop(*key_alias, first)
+        fails = F.col(first).isNotNull() & (F.col(taken) | ~order.eqNullSafe(F.col(first)))
+        return joined.withColumn(tag_col, self._tag(tag_col, fails)).drop(*key_alias, first, taken)
 
 
 @dataclass(frozen=True)

@@ -260,16 +260,17 @@ class TableStore:
             if self.spark.catalog.getTable(table).tableType == "VIEW":
                 self.spark.sql(f"DROP VIEW {table}")
             else:
-                known = {f.name: f.dataType for f in self.spark.table(table).schema.fields}
-        wanted = {f.name: f.dataType for f in columns}
+                # the catalog's own columns: reading the table's schema would list all its files
+                known = {c.col_name: c.data_type for c in self.spark.sql(f"DESCRIBE TABLE {table}").collect()}
+        wanted = {f.name: f.dataType.simpleString() for f in columns}
         if not known or any(wanted.get(column) != dtype for column, dtype in known.items()):
             self.spark.sql(f"DROP TABLE IF EXISTS {table}")  # an external table: its data stays
             self.spark.sql(f"CREATE TABLE {table} ({_ddl(columns)}) USING parquet LOCATION '{location}'")
             return
         if added := [f for f in columns if f.name not in known]:
             self.spark.sql(f"ALTER TABLE {table} ADD COLUMNS ({_ddl(added)})")
-        self.spark.sql(f"ALTER TABLE {table} SET LOCATION '{location}'")
-        self.spark.catalog.refreshTable(table)
+        self.spark.sql(f"ALTER TABLE {table} SET LOCATION '{location}'")  # queries list the files anew from here on
+        self.spark.catalog.refreshByPath(location)  # and so does a cached table
 
     def register_all(self, tables: Sequence[tuple[str, str]]) -> None:
         for layer, name in tables:

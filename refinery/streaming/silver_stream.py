@@ -29,7 +29,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from refinery.functions.parsing import month_start, utc_date
 from refinery.operators.quality import (
-    DQ_RULE, ROW_ID, NotFuture, NotNull, References, Unique, continue_tag, split, tag)
+    DQ_RULE, ROW_ID, NotFuture, NotNull, References, Unique, split, tag)
 from refinery.plans.context import RunContext
 from refinery.plans.feeds import Feed
 from refinery.plans.silver import quarantine_rows
@@ -39,7 +39,6 @@ from refinery.sources.tables import TableStore
 DeltaSink = tuple[str, Callable[[DataFrame], DataFrame]]
 
 KEY_MONTH = "key_month"
-_SEEN = "__dq_seen"
 
 
 def _part(batch_id: int) -> str:
@@ -59,37 +58,31 @@ class StreamingSilver:
         self.ctx = ctx
         self.deltas = tuple(deltas)
         self.seen_table = f"{feed.silver_table}_seen_keys"
+        # State has many folders, which the catalog would list anew for each batch, so it isn't registered there.
+        self.state = TableStore(store.spark, store.root, store.layers, register_views=False)
 
     def _month(self):
         return month_start(utc_date(self.feed.time_column))
 
     def _seen_before(self, batch: DataFrame, batch_id: int) -> DataFrame | None:
         """Keys of earlier batches in the months of this batch, which are few and so named in the filter."""
-        if not self.store.exists(self.store.layers.silver, self.seen_table):
+        if not self.state.exists(self.state.layers.silver, self.seen_table):
             return None
         months = [r.month for r in batch.select(self._month().alias("month")).distinct().collect() if r.month]
-        return (self.store.read(self.store.layers.silver, self.seen_table)
+        return (self.state.read(self.state.layers.silver, self.seen_table)
                 .where((F.col("run_part") < F.lit(_part(batch_id))) & F.col(KEY_MONTH).isin(months))
-                .select(KEY_MONTH, *self.feed.unique_key).withColumn(_SEEN, F.lit(True)))
+                .select(*self.feed.unique_key))
 
     def tag_batch(self, batch: DataFrame, batch_id: int) -> DataFrame:
         """One micro-batch, standardised and tagged with its first failed rule."""
         feed, keys = self.feed, list(self.feed.unique_key)
         std = feed.conform.apply(batch)
         row_id = ROW_ID if ROW_ID in std.columns else None
-        tagged = tag(std, [NotNull(feed.required), Unique(keys, row_id=row_id)])
-        seen = self._seen_before(std, batch_id)
-        if seen is not None:
-            first = tagged.where(F.col(DQ_RULE).isNull()).withColumn(KEY_MONTH, self._month())
-            repeated = first.join(seen, [KEY_MONTH, *keys], "left_semi").select(*keys).withColumn(_SEEN, F.lit(True))
-            tagged = (tagged.join(repeated, keys, "left")
-                      .withColumn(DQ_RULE, F.when(F.col(DQ_RULE).isNull() & F.col(_SEEN), F.lit("duplicate"))
-                                  .otherwise(F.col(DQ_RULE)))
-                      .select(*tagged.columns))
-        rules = [NotFuture(feed.time_column, self.ctx.as_of)]
+        rules = [NotNull(feed.required), Unique(keys, row_id=row_id, taken=self._seen_before(std, batch_id)),
+                 NotFuture(feed.time_column, self.ctx.as_of)]
         if feed.reference:
             rules.append(References(feed.reference[0], self.parent, "batch_id"))
-        return continue_tag(tagged, rules).drop(ROW_ID)
+        return tag(std, rules).drop(ROW_ID)
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
         """Tag one micro-batch and append its rejects, clean rows, new keys and deltas."""
@@ -103,7 +96,7 @@ class StreamingSilver:
             new_keys = (tagged.where(F.col(DQ_RULE).isNull() | F.col(DQ_RULE).isin("future", "orphan"))
                         .select(self._month().alias(KEY_MONTH), *self.feed.unique_key)
                         .repartition(KEY_MONTH))
-            self.store.append_run(new_keys, silver, self.seen_table, part, partition_by=[KEY_MONTH])
+            self.state.append_run(new_keys, silver, self.seen_table, part, partition_by=[KEY_MONTH])
             for table, delta in self.deltas:
                 self.store.append_run(delta(clean), self.store.layers.gold, table, part)
         finally:

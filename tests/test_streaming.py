@@ -92,6 +92,15 @@ def test_a_batch_reads_seen_keys_of_its_months_only(spark):
     assert store.read("silver", EVENTS.quarantine_table).count() == 1
 
 
+def test_state_of_a_stream_is_not_listed_for_the_catalog(spark):
+    store = TableStore(spark, os.path.join(tempfile.mkdtemp(prefix="refinery-stream-"), "tables"))
+    job = StreamingSilver(store, EVENTS, spark.createDataFrame([("B1",)], "batch_id string"), RunContext(AS_OF, "s1"))
+    for batch_id in range(2):
+        job.write_batch(spark.createDataFrame([("B1", "OOS", f"2024-01-0{batch_id + 1} 08:00:00", "1", "f", T0)], SCHEMA), batch_id)
+        assert spark.table(f"silver.{EVENTS.silver_table}").count() == batch_id + 1  # registered anew with each batch
+    assert not spark.catalog.tableExists(f"silver.{job.seen_table}")
+
+
 def test_closed_days_drop_late_rows_and_leave_the_state(spark):
     root = tempfile.mkdtemp(prefix="refinery-daily-")
     # Made-up deliveries, one file each: 3 January closes when 20 January has been seen.

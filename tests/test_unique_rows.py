@@ -14,3 +14,11 @@ def test_only_repeated_keys_are_joined_back(spark):
     assert sorted(r.n for r in tagged.where(F.col(DQ_RULE) == "duplicate").collect()) == [1, *range(990, 1000)]
     plan = tagged._jdf.queryExecution().optimizedPlan().toString()
     assert "Filter (__dq_rows" in plan
+
+
+def test_keys_taken_before_fail_with_all_their_rows(spark):
+    rows = spark.createDataFrame([("a", 1), ("a", 2), ("b", 3), (None, 4), ("c", 5), ("c", 6)], "k string, n long")
+    taken = spark.createDataFrame([("a",), ("b",), ("b",), (None,), ("z",)], "k string")
+    tagged = tag(rows, [Unique(["k"], order_by=["n"], taken=taken)])
+    assert sorted((r.n, r[DQ_RULE]) for r in tagged.collect() if r[DQ_RULE]) == [(n, "duplicate") for n in (1, 2, 3, 4, 6)]
+    assert tagged.count() == 6
