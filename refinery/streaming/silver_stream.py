@@ -87,7 +87,9 @@ class StreamingSilver:
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
         """Tag one micro-batch and append its rejects, clean rows, new keys and deltas."""
         silver, part = self.store.layers.silver, _part(batch_id)
-        tagged = self.tag_batch(batch, batch_id).persist(StorageLevel.MEMORY_AND_DISK)
+        # Four writes read the tagged rows. Spark keeps all shuffle partitions of stored rows, however small they are.
+        tagged = (self.tag_batch(batch, batch_id).coalesce(4 * self.store.spark.sparkContext.defaultParallelism)
+                  .persist(StorageLevel.MEMORY_AND_DISK))
         try:
             clean, rejects = split(tagged)
             self.store.append_run(quarantine_rows(rejects, self.ctx), silver, self.feed.quarantine_table,
@@ -95,7 +97,7 @@ class StreamingSilver:
             self.store.append_run(clean, silver, self.feed.silver_table, part)
             new_keys = (tagged.where(F.col(DQ_RULE).isNull() | F.col(DQ_RULE).isin("future", "orphan"))
                         .select(self._month().alias(KEY_MONTH), *self.feed.unique_key)
-                        .repartition(KEY_MONTH))
+                        .repartitionByRange(KEY_MONTH, *self.feed.unique_key))  # most keys of a batch can be of one month
             self.state.append_run(new_keys, silver, self.seen_table, part, partition_by=[KEY_MONTH])
             for table, delta in self.deltas:
                 self.store.append_run(delta(clean), self.store.layers.gold, table, part)

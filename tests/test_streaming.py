@@ -101,6 +101,25 @@ def test_state_of_a_stream_is_not_listed_for_the_catalog(spark):
     assert not spark.catalog.tableExists(f"silver.{job.seen_table}")
 
 
+def test_a_batch_is_written_in_few_files(spark):
+    store = TableStore(spark, os.path.join(tempfile.mkdtemp(prefix="refinery-stream-"), "tables"))
+    batch = spark.range(2000, numPartitions=2).select(
+        F.format_string("B%d", "id").alias("batch_id"), F.lit("OOS").alias("event_type"), F.lit("2024-01-05 08:00:00").alias("event_time"),
+        F.lit("1").alias("event_value"), F.lit("f").alias("source_file"), F.lit(T0).alias("ingest_ts"))
+    settings = {"spark.sql.shuffle.partitions": "150", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+    before = {name: spark.conf.get(name) for name in settings}
+    for name, value in settings.items():
+        spark.conf.set(name, value)
+    try:
+        StreamingSilver(store, EVENTS, batch.select("batch_id"), RunContext(AS_OF, "s1")).write_batch(batch, 0)
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
+    clean = store.read("silver", EVENTS.silver_table)
+    assert clean.count() == 2000
+    assert len(clean.inputFiles()) <= 4 * spark.sparkContext.defaultParallelism
+
+
 def test_closed_days_drop_late_rows_and_leave_the_state(spark):
     root = tempfile.mkdtemp(prefix="refinery-daily-")
     # Made-up deliveries, one file each: 3 January closes when 20 January has been seen.
