@@ -87,10 +87,13 @@ class StreamingSilver:
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
         """Tag one micro-batch and append its rejects, clean rows, new keys and deltas."""
         silver, part = self.store.layers.silver, _part(batch_id)
+        # The months, the first row of each key and the rows themselves are taken from the batch, whose many small files are read once.
+        rows = self.feed.conform.apply(batch).persist(StorageLevel.MEMORY_AND_DISK)
         # Four writes read the tagged rows. Spark keeps all shuffle partitions of stored rows, however small they are.
-        tagged = (self.tag_batch(batch, batch_id).coalesce(4 * self.store.spark.sparkContext.defaultParallelism)
-                  .persist(StorageLevel.MEMORY_AND_DISK))
+        tagged = None
         try:
+            tagged = (self.tag_batch(rows, batch_id).coalesce(4 * self.store.spark.sparkContext.defaultParallelism)
+                      .persist(StorageLevel.MEMORY_AND_DISK))
             clean, rejects = split(tagged)
             self.store.append_run(quarantine_rows(rejects, self.ctx), silver, self.feed.quarantine_table,
                                   f"stream-{part}")  # not the run id: another process may replay the batch
@@ -102,7 +105,9 @@ class StreamingSilver:
             for table, delta in self.deltas:
                 self.store.append_run(delta(clean), self.store.layers.gold, table, part)
         finally:
-            tagged.unpersist()
+            for stored in (tagged, rows):
+                if stored is not None:
+                    stored.unpersist()
 
     def start(self, stream: DataFrame, checkpoint: str, available_now: bool = True) -> StreamingQuery:
         writer = (stream.writeStream

@@ -120,6 +120,22 @@ def test_a_batch_is_written_in_few_files(spark):
     assert len(clean.inputFiles()) <= 4 * spark.sparkContext.defaultParallelism
 
 
+def test_a_batch_is_read_once(spark):
+    store = TableStore(spark, os.path.join(tempfile.mkdtemp(prefix="refinery-stream-"), "tables"))
+    job = StreamingSilver(store, EVENTS, spark.createDataFrame([("B1",)], "batch_id string"), RunContext(AS_OF, "s1"))
+    reads = spark.sparkContext.accumulator(0)
+
+    def read(value):
+        reads.add(1)
+        return value
+
+    for batch_id in range(2):  # the second also looks up earlier keys
+        rows = spark.createDataFrame([("B1", "OOS", f"2024-01-05 08:00:0{k}", "1", "f", T0) for k in range(5)], SCHEMA)
+        job.write_batch(rows.withColumn("event_time", F.udf(read)("event_time")), batch_id)
+    assert reads.value == 10
+    assert store.read("silver", EVENTS.silver_table).count() == 5
+
+
 def test_closed_days_drop_late_rows_and_leave_the_state(spark):
     root = tempfile.mkdtemp(prefix="refinery-daily-")
     # Made-up deliveries, one file each: 3 January closes when 20 January has been seen.
